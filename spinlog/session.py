@@ -42,6 +42,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -54,3 +56,16 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root, for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the named module's functions by value, so Python workers need not import this package.
+
+    Modules whose functions run inside Python workers (``mapInPandas``, grouped state) call this at
+    import time; on a cluster that installs the package on executors it is simply redundant.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
