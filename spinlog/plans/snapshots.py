@@ -279,3 +279,27 @@ SELECT library_id, persistent_id,
              for c in SANITIZED_FIELDS)}
 FROM staged
 """
+
+
+def library_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag of every track in the landed library files, in file order; bad files are quarantined."""
+    from spinlog.session import fresh_dir
+    from spinlog.sources import library_files as L
+
+    parsed = L.parse_files(read_table(spark, tables_dir, "library_files")).checkpoint()
+    L.quarantined(parsed).write.parquet(f"{fresh_dir(spark, 'library_scan')}/quarantine")
+    return L.scanned_tags(parsed)
+
+
+def bad_library_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that are not well-formed property lists, with the reason."""
+    from spinlog.sources import library_files as L
+
+    return L.quarantined(L.parse_files(read_table(spark, tables_dir, "library_files")))
+
+LIVE_MONTHLY_COUNTS_SQL = f"""
+WITH h AS ({PLAY_HISTORY_REBUILD_SQL})
+SELECT library_id, persistent_id, CAST(date_trunc('month', played_at) AS DATE) AS month,
+       count(DISTINCT played_at) AS plays
+FROM h GROUP BY ALL
+"""
