@@ -266,3 +266,10 @@ SELECT al.album_id, al.library_id, al.album_name, count(*) AS tracks,
 FROM album al JOIN t ON t.album_id = al.album_id AND t.library_id = al.library_id
 GROUP BY ALL
 """
+
+
+def loved_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored track's modelled chance of being loved, from its listening history."""
+    from spinlog.operators import propensity
+
+    return propensity.loved_propensity(Catalog.read(spark, tables_dir))
