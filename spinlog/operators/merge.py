@@ -249,21 +249,30 @@ class MergeResult:
         self.plays = plays
 
 
-def merge_snapshot(catalog: Catalog, staged: DataFrame, compat: bool = False) -> MergeResult:
-    """Merge one staged snapshot per library into ``catalog`` (artists, albums, tracks, then plays)."""
+def merge_snapshot(catalog: Catalog, staged: DataFrame, compat: bool = False,
+                   materialize: bool = False) -> MergeResult:
+    """Merge one staged snapshot per library into ``catalog`` (artists, albums, tracks, then plays).
+
+    With ``materialize`` each step's output is checkpointed before the next step reads it: every step
+    then plans against a short lineage and no step is recomputed by later ones (the checkpoints live in
+    the session's checkpoint folder). Without it the whole merge stays one lazy plan.
+    """
     from spinlog.sources.catalog import ALBUM_SCHEMA, ARTIST_SCHEMA, TRACK_SCHEMA
 
-    artists = merge_artists(catalog.artist, staged)
+    def step(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if materialize else df
+
+    artists = step(merge_artists(catalog.artist, staged))
     artist_table = artists.select(*ARTIST_SCHEMA.names)
-    albums = merge_albums(catalog.album, artist_table, staged)
+    albums = step(merge_albums(catalog.album, artist_table, staged))
     album_table = albums.select(*ALBUM_SCHEMA.names)
-    matches = match_tracks(catalog, staged)
-    updated = update_tracks(catalog, staged, matches)
-    inserted = insert_tracks(updated, staged, albums, catalog.track.select("track_id"), compat)
-    tracks = (tracks_with_ids(updated, catalog, albums, staged, matches)
-              .unionByName(inserted.select(*TRACK_SCHEMA.names)))
+    matches = step(match_tracks(catalog, staged))
+    updated = step(update_tracks(catalog, staged, matches))
+    inserted = step(insert_tracks(updated, staged, albums, catalog.track.select("track_id"), compat))
+    tracks = step(tracks_with_ids(updated, catalog, albums, staged, matches)
+                  .unionByName(inserted.select(*TRACK_SCHEMA.names)))
     fresh = new_plays(tracks, catalog.play, compat)
-    fresh = assign_ids(fresh, "play", ["library_id", "track_id", "played_at"], "play_id", catalog.play)
+    fresh = step(assign_ids(fresh, "play", ["library_id", "track_id", "played_at"], "play_id", catalog.play))
     play = fresh.select("play_id", "library_id", "track_id", "played_at")
     merged = Catalog(artist_table, album_table, tracks.select(*TRACK_SCHEMA.names), catalog.play.unionByName(play))
     return MergeResult(merged, artists, albums, matches, updated, inserted, fresh)

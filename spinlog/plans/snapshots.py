@@ -16,8 +16,18 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each library's latest valid snapshot, kept tracks only, merge and export fields as text."""
-    return S.staging(_snapshots(spark, tables_dir))
+    """Each library's latest valid snapshot, kept tracks only, merge and export fields as text.
+
+    The staging is published per library under a fresh folder (rejected snapshots reported beside it)
+    and the published rows are returned.
+    """
+    from spinlog.session import fresh_dir
+
+    snaps = _snapshots(spark, tables_dir)
+    root = fresh_dir(spark, "staging")
+    S.publish_staging(S.staging(snaps), S.rejected_snapshots(snaps), root)
+    return spark.read.parquet(f"{root}/staging").select(
+        "library_id", "snapshot_ts", *S.STAGING_TAGS)
 
 
 def typed_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

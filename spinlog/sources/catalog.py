@@ -73,6 +73,11 @@ class Catalog:
         return {"artist": self.artist, "album": self.album, "track": self.track, "play": self.play}
 
 
+def table_paths(tables_dir: str, names=("artist", "album", "track", "play")) -> dict[str, list[str]]:
+    """Parquet paths of stored tables, for adopting them into a catalog store without copying."""
+    return {n: [f"{tables_dir.rstrip('/')}/{n}.parquet"] for n in names}
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project a stored table to its declared schema: column order and types."""
     schema = SCHEMAS[name]

@@ -139,3 +139,14 @@ def staging(snapshots: DataFrame, export_fields: bool = False) -> DataFrame:
     if export_fields:
         columns.update(EXPORT_TAGS)
     return with_tag_columns(latest_kept_rows(snapshots), columns)
+
+
+def publish_staging(staged: DataFrame, rejected: DataFrame, root: str) -> None:
+    """Write staging partitioned by library, replacing only the libraries present in ``staged``.
+
+    Dynamic partition overwrite leaves every other library's staging untouched, so libraries can be
+    re-staged independently. Rejected snapshots are appended to a report beside the staging data.
+    """
+    (staged.repartition("library_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("library_id").parquet(f"{root}/staging"))
+    rejected.write.mode("append").parquet(f"{root}/rejected")

@@ -136,3 +136,24 @@ def test_libraries_do_not_affect_each_other(spark):
                for lib in ("00000000000000AA", "00000000000000BB")}
     alone = merge.merge_snapshot(Catalog.empty(spark), S.staging(one[0].unionByName(one[1]))).catalog.track
     assert per_lib["00000000000000AA"] == per_lib["00000000000000BB"] == sorted(r.itunes_id for r in alone.collect())
+
+
+def test_staging_publish_replaces_only_given_libraries(spark):
+    from spinlog.session import fresh_dir
+
+    one = golden_snapshots(spark, "00000000000000AA")
+    two = golden_snapshots(spark, "00000000000000BB")
+    root = fresh_dir(spark, "staging-test")
+    empty = spark.createDataFrame([], "library_id string, snapshot_ts timestamp_ntz")
+    S.publish_staging(S.staging(one[0].unionByName(two[0])), empty, root)
+    S.publish_staging(S.staging(one[1]), empty, root)
+    staged = spark.read.parquet(f"{root}/staging")
+    counts = {r.library_id: r["count"] for r in staged.groupBy("library_id").count().collect()}
+    assert counts == {"00000000000000AA": 5, "00000000000000BB": 6}
+
+
+def test_period_filter_reaches_the_scan(spark, sf001):
+    from spinlog.plans import listening
+
+    plan = listening.plays_in_period(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(played_at), GreaterThanOrEqual(played_at," in plan
