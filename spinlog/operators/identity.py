@@ -4,7 +4,7 @@ Two persistent ids of a library are linked when they share (Name, Album, Artist,
 inside one snapshot, or when between consecutive valid snapshots one vanishes and the other appears with
 that same key. Each key group is linked as a star to its smallest id (never all pairs), and components
 are found by min-label propagation: every round is one join and one aggregate, and the labels are
-checkpointed between rounds so lineage stays short.
+written to the shared work folder between rounds so lineage stays short.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.operators.staging import consecutive_valid
-from spinlog.session import work_root
+from spinlog.session import materialize, work_root
 from spinlog.sources import snapshots as S
 
 KEY_TAGS = {"persistent_id": "Persistent ID", "name": "Name", "album": "Album", "artist": "Artist",
@@ -59,8 +59,9 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) ->
     spark = vertices.sparkSession
     work_root(spark)
     both = edges.unionByName(edges.select("library_id", F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = vertices.select("library_id", "persistent_id", F.col("persistent_id").alias("identity")).checkpoint()
+    both = materialize(both, "identity-edges")
+    labels = materialize(vertices.select("library_id", "persistent_id", F.col("persistent_id").alias("identity")),
+                         "identity-labels")
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("persistent_id", "src"), ["library_id", "src"])
                   .groupBy("library_id", F.col("dst").alias("persistent_id"))
@@ -68,8 +69,8 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) ->
         updated = (labels.join(offers, ["library_id", "persistent_id"], "left")
                    .select("library_id", "persistent_id",
                            F.least("identity", F.coalesce("_offer", "identity")).alias("identity"),
-                           (F.col("_offer") < F.col("identity")).alias("_changed"))
-                   .checkpoint())
+                           (F.col("_offer") < F.col("identity")).alias("_changed")))
+        updated = materialize(updated, "identity-labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

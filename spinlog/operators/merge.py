@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spinlog.functions import text as X
 from spinlog.operators.ranking import top_k
+from spinlog.session import materialize as materialize_df
 from spinlog.sources.catalog import Catalog
 
 NATURAL_KEY = ["track_name", "album_name", "artist_name", "track_number"]
@@ -260,7 +261,7 @@ def merge_snapshot(catalog: Catalog, staged: DataFrame, compat: bool = False,
     from spinlog.sources.catalog import ALBUM_SCHEMA, ARTIST_SCHEMA, TRACK_SCHEMA
 
     def step(df: DataFrame) -> DataFrame:
-        return df.checkpoint() if materialize else df
+        return materialize_df(df, "merge") if materialize else df
 
     artists = step(merge_artists(catalog.artist, staged))
     artist_table = artists.select(*ARTIST_SCHEMA.names)

@@ -293,10 +293,10 @@ FROM staged
 
 def library_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tag of every track in the landed library files, in file order; bad files are quarantined."""
-    from spinlog.session import fresh_dir
+    from spinlog.session import fresh_dir, materialize
     from spinlog.sources import library_files as L
 
-    parsed = L.parse_files(read_table(spark, tables_dir, "library_files")).checkpoint()
+    parsed = materialize(L.parse_files(read_table(spark, tables_dir, "library_files")), "parsed")
     L.quarantined(parsed).write.parquet(f"{fresh_dir(spark, 'library_scan')}/quarantine")
     return L.scanned_tags(parsed)
 

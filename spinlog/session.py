@@ -69,3 +69,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df, purpose: str = "step"):
+    """Write ``df`` once to a fresh Parquet folder under the work root and read it back.
+
+    This cuts lineage like a reliable checkpoint but computes the input only once (a checkpoint of an
+    unpersisted DataFrame runs its plan twice: once to count, once to save).
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"materialized/{purpose}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
