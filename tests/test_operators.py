@@ -157,3 +157,22 @@ def test_period_filter_reaches_the_scan(spark, sf001):
 
     plan = listening.plays_in_period(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(played_at), GreaterThanOrEqual(played_at," in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from spinlog.plans import charts as chart_jobs
+    from spinlog.plans import listening
+
+    def run():
+        return (sorted(map(tuple, chart_jobs.monthly_charts_all(spark, sf001).collect()), key=repr),
+                sorted(map(tuple, listening.listening_streaks(spark, sf001).collect()), key=repr))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
