@@ -313,3 +313,116 @@ SELECT library_id, persistent_id, CAST(date_trunc('month', played_at) AS DATE) A
        count(DISTINCT played_at) AS plays
 FROM h GROUP BY ALL
 """
+
+_INT = "TRY_CAST({0} AS INTEGER)"
+_TS = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+       "THEN TRY_CAST({0} AS TIMESTAMP) END")
+
+_PAIRS = f"""
+{_STAGED},
+vkept AS (
+  SELECT k.library_id, k.snapshot_ts, {_t('Persistent ID')} AS pid, {_t('Name')} AS name,
+         coalesce({_INT.format(_t('Play Count'))}, 0) AS pc, {_t('Play Date UTC')} AS pud
+  FROM kept k JOIN valid USING (library_id, snapshot_ts) WHERE {_t('Persistent ID')} IS NOT NULL
+),
+seq AS (
+  SELECT library_id, snapshot_ts, lag(snapshot_ts) OVER (PARTITION BY library_id ORDER BY snapshot_ts) AS prev_ts
+  FROM valid
+),
+cur AS (SELECT v.*, s.prev_ts FROM vkept v JOIN seq s USING (library_id, snapshot_ts) WHERE s.prev_ts IS NOT NULL),
+prev AS (SELECT v.pid, v.name, v.pc, v.pud, s.library_id, s.snapshot_ts FROM vkept v
+         JOIN seq s ON s.library_id = v.library_id AND s.prev_ts = v.snapshot_ts)"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH {_PAIRS},
+j AS (
+  SELECT coalesce(c.library_id, p.library_id) AS library_id, coalesce(c.snapshot_ts, p.snapshot_ts) AS snapshot_ts,
+         coalesce(c.pid, p.pid) AS persistent_id, c.pid IS NOT NULL AS in_cur, p.pid IS NOT NULL AS in_prev,
+         c.name AS name, p.name AS prev_name, c.pc AS pc, p.pc AS prev_pc
+  FROM cur c FULL OUTER JOIN prev p
+    ON c.library_id = p.library_id AND c.snapshot_ts = p.snapshot_ts AND c.pid = p.pid
+)
+SELECT library_id, snapshot_ts, persistent_id, 'added' AS change, NULL::BIGINT AS plays_delta FROM j WHERE NOT in_prev
+UNION ALL SELECT library_id, snapshot_ts, persistent_id, 'removed', NULL FROM j WHERE NOT in_cur
+UNION ALL SELECT library_id, snapshot_ts, persistent_id, 'renamed', NULL FROM j
+  WHERE in_cur AND in_prev AND name IS DISTINCT FROM prev_name
+UNION ALL SELECT library_id, snapshot_ts, persistent_id, 'played', CAST(pc - prev_pc AS BIGINT) FROM j
+  WHERE in_cur AND in_prev AND pc > prev_pc
+"""
+
+MISSED_PLAYS_SQL = f"""
+WITH {_PAIRS},
+pairs AS (
+  SELECT c.library_id, CAST(c.pc - p.pc AS BIGINT) AS delta,
+         CASE WHEN c.pud IS NOT NULL AND c.pud IS DISTINCT FROM p.pud THEN 1 ELSE 0 END AS recorded
+  FROM cur c JOIN prev p ON c.library_id = p.library_id AND c.snapshot_ts = p.snapshot_ts AND c.pid = p.pid
+),
+libs AS (SELECT DISTINCT library_id FROM seq WHERE prev_ts IS NOT NULL),
+sums AS (
+  SELECT library_id, count(*) AS pairs, sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) AS total_delta,
+         sum(recorded) AS recorded_plays, sum(greatest(delta - recorded, 0)) AS missed
+  FROM pairs GROUP BY library_id
+)
+SELECT l.library_id, CAST(coalesce(pairs, 0) AS BIGINT) AS pairs, CAST(coalesce(total_delta, 0) AS BIGINT) AS total_delta,
+       CAST(coalesce(recorded_plays, 0) AS BIGINT) AS recorded_plays, CAST(coalesce(missed, 0) AS BIGINT) AS missed
+FROM libs l LEFT JOIN sums USING (library_id)
+"""
+
+DUPLICATE_NATURAL_KEYS_SQL = f"""
+WITH {_STAGED},
+k AS (
+  SELECT library_id, persistent_id, name, album, artist, coalesce(track_number, '1') AS num,
+         coalesce({_INT.format('play_count')}, 0) AS pc
+  FROM staged WHERE name IS NOT NULL AND album IS NOT NULL AND artist IS NOT NULL
+),
+g AS (
+  SELECT *, count(*) OVER (PARTITION BY library_id, name, album, artist, num) AS size,
+         row_number() OVER (PARTITION BY library_id, name, album, artist, num ORDER BY pc DESC, persistent_id) AS pick
+  FROM k
+)
+SELECT library_id, persistent_id, name, album, artist, {_INT.format('num')} AS track_number,
+       CAST(pc AS INTEGER) AS play_count, pick = 1 AS keeper
+FROM g WHERE size > 1
+"""
+
+STAGING_VIOLATIONS_SQL = f"""
+WITH {_STAGED},
+r AS (
+  SELECT library_id, persistent_id, 'name' AS rule FROM staged WHERE name IS NULL
+  UNION ALL SELECT library_id, persistent_id, 'length' FROM staged WHERE total_time IS NULL
+  UNION ALL SELECT library_id, persistent_id, 'year_range' FROM staged
+    WHERE {_INT.format('year')} NOT BETWEEN 1900 AND 2050
+  UNION ALL SELECT library_id, persistent_id, 'id_length' FROM staged WHERE length(persistent_id) > 16
+  UNION ALL SELECT library_id, persistent_id, 'cast' FROM staged WHERE
+       (year IS NOT NULL AND {_INT.format('year')} IS NULL)
+    OR (total_time IS NOT NULL AND TRY_CAST(total_time AS BIGINT) IS NULL)
+    OR (play_count IS NOT NULL AND {_INT.format('play_count')} IS NULL)
+    OR (track_number IS NOT NULL AND {_INT.format('track_number')} IS NULL)
+    OR (bpm IS NOT NULL AND {_INT.format('bpm')} IS NULL)
+    OR (play_date_utc IS NOT NULL AND ({_TS.format('play_date_utc')}) IS NULL)
+    OR (date_added IS NOT NULL AND ({_TS.format('date_added')}) IS NULL)
+)
+SELECT DISTINCT library_id, persistent_id, rule FROM r
+"""
+
+TYPED_TRACKS_SQL = f"""
+WITH {_STAGED},
+t AS (
+  SELECT library_id, persistent_id AS itunes_id, name AS track_name, artist, album,
+    {_INT.format('year')} AS year_v, TRY_CAST(total_time AS BIGINT) AS length_v, {_INT.format('play_count')} AS pc_v,
+    {_TS.format('play_date_utc')} AS lp_v, {_TS.format('date_added')} AS da_v,
+    {_INT.format('track_number')} AS tn_v, {_INT.format('bpm')} AS bpm_v,
+    CASE WHEN loved = 'true' THEN true WHEN loved = 'false' THEN false END AS loved_v,
+    year, total_time, play_count, play_date_utc, date_added, track_number, bpm, loved
+  FROM staged
+)
+SELECT library_id, itunes_id, track_name, artist, album, year_v AS year, length_v AS length,
+  CASE WHEN play_count IS NULL THEN 0 ELSE pc_v END AS play_count, lp_v AS last_played, da_v AS date_added,
+  CASE WHEN track_number IS NULL THEN 1 ELSE tn_v END AS track_number, bpm_v AS bpm,
+  CASE WHEN loved IS NULL THEN false ELSE loved_v END AS loved,
+  (year IS NOT NULL AND year_v IS NULL) OR (total_time IS NOT NULL AND length_v IS NULL)
+  OR (play_count IS NOT NULL AND pc_v IS NULL) OR (play_date_utc IS NOT NULL AND lp_v IS NULL)
+  OR (date_added IS NOT NULL AND da_v IS NULL) OR (track_number IS NOT NULL AND tn_v IS NULL)
+  OR (bpm IS NOT NULL AND bpm_v IS NULL) OR (loved IS NOT NULL AND loved_v IS NULL) AS cast_error
+FROM t
+"""
