@@ -176,3 +176,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_custom_sql_sees_only_its_library(spark, sf0001):
+    from spinlog.operators.playlists import scoped_sql
+
+    catalog = Catalog.read(spark, sf0001)
+    library = catalog.track.groupBy("library_id").count().orderBy(F.col("count").desc()).first()["library_id"]
+    sql = "SELECT itunes_id, ROW_NUMBER() OVER (ORDER BY itunes_id) AS row_number FROM track -- all of it"
+    result = scoped_sql(spark, catalog, library, sql)
+    assert result.count() == catalog.track.where(F.col("library_id") == library).count()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("_scope_")]
