@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spinlog.llm import exactdedup, mixing, pieces, tokencounts
+from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, tokencounts
 from spinlog.session import fresh_dir
 
 
@@ -40,3 +41,19 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix at weights 1, 2, 3 in turn takes of every document."""
     return mixing.mix_sources(_table(spark, sf_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors by inner product for every fiftieth embedding, in whole 1/256 steps."""
+    vectors = (_table(spark, sf_dir, "embeddings")
+               .where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
+               .selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) vector"))
+    return covertree.top_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a fixed quarter of the documents is held out from training."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = languages.identify(docs, languages.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
