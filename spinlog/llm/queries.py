@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, tokencounts
+from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, styletree, tokencounts
 from spinlog.session import fresh_dir
 
 
@@ -57,3 +57,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = languages.identify(docs, languages.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return styletree.extract_text(_table(spark, sf_dir, "pages"))
