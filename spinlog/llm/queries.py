@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, styletree, tokencounts
+from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, styletree, tokencounts, warc
 from spinlog.session import fresh_dir
 
 
@@ -62,3 +62,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every page."""
     return styletree.extract_text(_table(spark, sf_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, then read all records back: sizes, digests and which page each revisit repeats."""
+    index = warc.write_archives(_table(spark, sf_dir, "pages"), fresh_dir(spark, "archives"))
+    return warc.read_records(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
