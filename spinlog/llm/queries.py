@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import covertree, exactdedup, languages, mixing, pieces, styletree, tokencounts, warc
+from spinlog.llm import covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, tokencounts, warc
 from spinlog.session import fresh_dir
 
 
@@ -69,3 +69,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = warc.write_archives(_table(spark, sf_dir, "pages"), fresh_dir(spark, "archives"))
     return warc.read_records(index, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 0.8 or more of their five-word runs in common, with each one's links."""
+    return ngramjoin.similar_documents(_table(spark, sf_dir, "documents"))
