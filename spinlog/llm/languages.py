@@ -153,4 +153,24 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose whole text is in a known language with at least ``least_score``, columns as they are.
+
+    Texts that are null or have no letter are dropped. Rows are judged one by one, so ids may repeat or be null.
+    """
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                usable = [bool(network.languages and LETTER.search(text or "")) for text in part.column(place).to_pylist()]
+                part = part.filter(pa.array(usable))
+                if part.num_rows:
+                    scores = network.predict([text.encode() for text in part.column(place).to_pylist()]).max(axis=1)
+                    yield part.filter(pa.array(scores >= least_score))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 ship_by_value(__name__)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, tokencounts, warc
+from spinlog.llm import covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, surrogates, tokencounts, warc
 from spinlog.session import fresh_dir
 
 
@@ -74,3 +74,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 0.8 or more of their five-word runs in common, with each one's links."""
     return ngramjoin.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def private_documents(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data and credentials replaced by surrogates.
+
+    Without a ``key`` a random one is drawn for the run, so that nobody can repeat the replacement.
+    """
+    return surrogates.replace_personal_data(_table(spark, sf_dir, "documents"), key or os.urandom(32))
