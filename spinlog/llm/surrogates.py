@@ -48,7 +48,7 @@ IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])"
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ACCESS_KEY = re.compile(r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b")
 CREDENTIAL = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']{0,256}\d)([^\s\"',;]{8,256})")
-# Forms of digit groups; anything else that NUMBER finds is left alone.
+# Forms of digit groups; anything else that NUMBER finds, and cards that fail the Luhn test, are left alone.
 NUMBER_KINDS = (
     ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")),
     ("card", re.compile(r"[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}([ -]?)\d{6}\2\d{5}")),
@@ -113,6 +113,8 @@ def _numbers(text: str, start: int, end: int) -> Iterator[Mention]:
             m = form.match(text, start, end)
             if m and not text[m.end():m.end() + 1].isdigit():
                 digits = re.sub(r"\D", "", m[0])
+                if kind == "card" and check_digit(digits[:-1]) != digits[-1]:
+                    continue
                 yield Mention(m.start(), m.end(), kind, m[0] if kind == "ip" else digits[-10:] if kind == "phone" else digits)
                 start = m.end()
                 break
@@ -164,8 +166,8 @@ class Surrogates:
             spans = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
             return ".".join(str(low + next(random) % (high - low + 1)) for low, high in (spans[len(x)] for x in value.split(".")))
         if kind == "card":
-            digits = value[0] + self._same_form(value[1:], random)
-            return digits[:-1] + (check_digit(digits[:-1]) if check_digit(value[:-1]) == value[-1] else digits[-1])
+            digits = value[0] + self._same_form(value[1:-1], random)
+            return digits + check_digit(digits)
         if kind == "access-key":
             return value[:4] + self._same_form(value[4:], random)
         if kind == "iban":
