@@ -225,7 +225,10 @@ def _links(cells: DataFrame, options: JoinOptions) -> DataFrame:
 
 
 def _ngram_sets(docs: DataFrame, wanted: DataFrame, options: JoinOptions) -> DataFrame:
-    """The sorted n-gram hashes of the texts whose id is in ``wanted`` (column ``class_id``)."""
+    """The sorted n-gram hashes of the texts whose id is in ``wanted`` (column ``class_id``).
+
+    ``wanted`` grows with the corpus, so it is joined by sorting at every size and never broadcast.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches, 1):
             shingles, places = shingle_hashes(part.column(1), options.words)
@@ -234,7 +237,7 @@ def _ngram_sets(docs: DataFrame, wanted: DataFrame, options: JoinOptions) -> Dat
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(sets[:len(rows)], pa.binary())],
                                              ["class_id", "ngram_set"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(wanted, "class_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(wanted.hint("merge"), "class_id", "left_semi")
     return texts.mapInArrow(run, "class_id long, ngram_set binary")
 
 
