@@ -95,6 +95,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     epochs = materialize(mix_sources(docs, **options).where("epochs > 0")
                          .groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("epochs").alias("mixed_epochs")),
                          "mixing_epochs")
-    return (docs.join(epochs, F.col("doc_id") == F.col("mixed_id"))
+    # With a row for nearly every document, the counts are never broadcast.
+    return (docs.join(epochs.hint("merge"), F.col("doc_id") == F.col("mixed_id"))
             .withColumn("mixed_epoch", F.explode(F.sequence(F.lit(1).cast("long"), "mixed_epochs")))
             .select(docs.columns))
