@@ -2,18 +2,17 @@
 
 Two persistent ids of a library are linked when they share (Name, Album, Artist, Track Number or '1')
 inside one snapshot, or when between consecutive valid snapshots one vanishes and the other appears with
-that same key. Each key group is linked as a star to its smallest id (never all pairs), and components
-are found by min-label propagation: every round is one join and one aggregate, and the labels are
-written to the shared work folder between rounds so lineage stays short.
+that same key. Each key group is linked as a star to its smallest id (never all pairs), and their
+connected components are the identities.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.operators.components import connected_components
 from spinlog.operators.staging import consecutive_valid
-from spinlog.session import materialize, work_root
 from spinlog.sources import snapshots as S
 
 KEY_TAGS = {"persistent_id": "Persistent ID", "name": "Name", "album": "Album", "artist": "Artist",
@@ -54,28 +53,17 @@ def id_links(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, same_snapshot.unionByName(across).distinct()
 
 
-def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest persistent id of its connected component."""
-    spark = vertices.sparkSession
-    work_root(spark)
-    both = edges.unionByName(edges.select("library_id", F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both, "identity-edges")
-    labels = materialize(vertices.select("library_id", "persistent_id", F.col("persistent_id").alias("identity")),
-                         "identity-labels")
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("persistent_id", "src"), ["library_id", "src"])
-                  .groupBy("library_id", F.col("dst").alias("persistent_id"))
-                  .agg(F.min("identity").alias("_offer")))
-        updated = (labels.join(offers, ["library_id", "persistent_id"], "left")
-                   .select("library_id", "persistent_id",
-                           F.least("identity", F.coalesce("_offer", "identity")).alias("identity"),
-                           (F.col("_offer") < F.col("identity")).alias("_changed")))
-        updated = materialize(updated, "identity-labels")
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    width = F.length("library_id") + 1
+
+    def node(persistent_id: str) -> Column:
+        return F.concat("library_id", F.lit("|"), persistent_id)
+
+    labels = connected_components(edges.select(node("src").alias("a"), node("dst").alias("b")))
+    named = vertices.withColumn("node", node("persistent_id")).join(labels, "node", "left")
+    return named.select("library_id", "persistent_id",
+                        F.coalesce(F.substr("component", width + 1), "persistent_id").alias("identity"))
 
 
 def identity_chains(snapshots: DataFrame) -> DataFrame:

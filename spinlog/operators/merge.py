@@ -217,6 +217,23 @@ def new_plays(tracks: DataFrame, play: DataFrame, compat: bool = False) -> DataF
     return candidates.join(known, ["track_id", "played_at"], "left_anti")
 
 
+def late_plays(catalog: Catalog, staged: DataFrame, compat: bool = False) -> DataFrame:
+    """Plays that older snapshots show for stored tracks, found by persistent id, else by natural key.
+
+    ``staged`` may hold several snapshots of a library. Returns rows of the play table not yet in the history.
+    """
+    rows = staged_tracks(staged).where(F.col("last_played").isNotNull())
+    stored = named_tracks(catalog).select("library_id", "track_id", "itunes_id", *NATURAL_KEY)
+    ids = stored.select("library_id", F.col("itunes_id").alias("persistent_id"), "track_id")
+    by_id = rows.join(ids, ["library_id", "persistent_id"])
+    by_key = (rows.join(ids, ["library_id", "persistent_id"], "left_anti")
+              .join(stored.drop("itunes_id"), ["library_id", *NATURAL_KEY]))
+    seen = by_id.select("library_id", "track_id", "last_played").union(by_key.select("library_id", "track_id", "last_played"))
+    fresh = new_plays(seen.distinct().withColumn("itunes_id", F.lit(None).cast("string")), catalog.play, compat)
+    return (assign_ids(fresh, "play", ["library_id", "track_id", "played_at"], "play_id", catalog.play)
+            .select("play_id", "library_id", "track_id", "played_at"))
+
+
 # -- whole merge ---------------------------------------------------------------------------------------
 
 def tracks_with_ids(updated: DataFrame, catalog: Catalog, albums: DataFrame, staged: DataFrame,
