@@ -25,8 +25,10 @@ def staging_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     snaps = _snapshots(spark, tables_dir)
     root = fresh_dir(spark, "staging")
-    S.publish_staging(S.staging(snaps), S.rejected_snapshots(snaps), root)
-    return spark.read.parquet(f"{root}/staging").select(
+    staged = S.staging(snaps)
+    S.publish_staging(staged, S.rejected_snapshots(snaps), root)
+    # The schema keeps library ids text; partition folders alone would turn ids of digits into numbers.
+    return spark.read.schema(staged.schema).parquet(f"{root}/staging").select(
         "library_id", "snapshot_ts", *S.STAGING_TAGS)
 
 

@@ -81,7 +81,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 tags = parse_library(body)
             except (ValueError, TypeError) as exc:
-                rows.append((path, library_id, landed_at, None, None, None, None, str(exc)[:500]))
+                rows.append((path, library_id, landed_at, None, None, None, None, str(exc)))
                 continue
             rows.extend((path, library_id, landed_at, k, p, t, v, None) for k, p, t, v in tags)
         yield pd.DataFrame(rows, columns=columns)

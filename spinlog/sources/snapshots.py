@@ -91,14 +91,12 @@ def snapshot_status(snapshots: DataFrame) -> DataFrame:
     A snapshot with no kept rows is valid (and stages nothing). The result has one row per snapshot, so
     it stays small next to the track rows it is later joined with.
     """
-    rows = distinct_rows(snapshots)
-    pid = tag("Persistent ID")
-    repeated = (rows.where(is_kept() & pid.isNotNull())
-                .groupBy(*SNAPSHOT_KEY, pid.alias("persistent_id")).count()
-                .where(F.col("count") > 1)
-                .select(*SNAPSHOT_KEY).distinct()
-                .withColumn("valid", F.lit(False)))
-    return (rows.select(*SNAPSHOT_KEY).distinct()
+    # Digests stand in for the tags, which need not be shuffled to tell rows apart.
+    rows = (snapshots.where(is_kept()).select(*SNAPSHOT_KEY, tag("Persistent ID").alias("persistent_id"),
+                                              F.xxhash64("track_key", "tags").alias("row")).distinct())
+    repeated = (rows.where(F.col("persistent_id").isNotNull()).groupBy(*SNAPSHOT_KEY, "persistent_id").count()
+                .where(F.col("count") > 1).select(*SNAPSHOT_KEY).distinct().withColumn("valid", F.lit(False)))
+    return (snapshots.select(*SNAPSHOT_KEY).distinct()
             .join(repeated, SNAPSHOT_KEY, "left")
             .select(*SNAPSHOT_KEY, F.coalesce("valid", F.lit(True)).alias("valid")))
 
@@ -119,12 +117,12 @@ def latest_valid_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def latest_kept_rows(snapshots: DataFrame) -> DataFrame:
     """Kept distinct rows of each library's latest valid snapshot (the staging rows, tags untouched)."""
-    return kept_rows(snapshots).join(latest_valid_snapshots(snapshots), SNAPSHOT_KEY, "left_semi")
+    return kept_rows(snapshots.join(latest_valid_snapshots(snapshots), SNAPSHOT_KEY, "left_semi"))
 
 
 def valid_kept_rows(snapshots: DataFrame) -> DataFrame:
     """Kept distinct rows of every valid snapshot."""
-    return kept_rows(snapshots).join(valid_snapshots(snapshots), SNAPSHOT_KEY, "left_semi")
+    return kept_rows(snapshots.join(valid_snapshots(snapshots), SNAPSHOT_KEY, "left_semi"))
 
 
 def with_tag_columns(rows: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
@@ -145,8 +143,8 @@ def publish_staging(staged: DataFrame, rejected: DataFrame, root: str) -> None:
     """Write staging partitioned by library, replacing only the libraries present in ``staged``.
 
     Dynamic partition overwrite leaves every other library's staging untouched, so libraries can be
-    re-staged independently. Rejected snapshots are appended to a report beside the staging data.
+    re-staged independently. A large library is split over several tasks. Rejected snapshots are appended to a report beside the staging data.
     """
-    (staged.repartition("library_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", "library_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("library_id").parquet(f"{root}/staging"))
     rejected.write.mode("append").parquet(f"{root}/rejected")
