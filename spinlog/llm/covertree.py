@@ -27,7 +27,7 @@ class CoverTree:
     that from each other, and every point belongs to the first centre that covers it.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = 64, shrink: float = 1.3):
+    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int, shrink: float = 1.3):
         self.center, self.radius, self.start, self.end, self.children = [], [], [], [], []
         order = np.arange(len(ids))
         values = points.astype(np.float64)
@@ -77,19 +77,20 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
         top = data.center[nodes] @ queries.center[q] + reach
         return top + 1e-9 * (np.abs(top) + reach) + 1e-6
 
-    def compare(q: int, d: int) -> None:
-        rows, columns = slice(queries.start[q], queries.end[q]), slice(data.start[d], data.end[d])
+    def compare(q: int, nodes: np.ndarray) -> None:
+        """Score all points below ``nodes`` for the queries below ``q``."""
+        rows, sizes = slice(queries.start[q], queries.end[q]), data.end[nodes] - data.start[nodes]
+        columns = np.arange(sizes.sum()) + np.repeat(data.start[nodes] - np.cumsum(sizes) + sizes, sizes)
         block = (query_points[rows] @ data_points[columns].T).astype(np.int64)
         own = queries.ids[rows, None] == data.ids[None, columns]
         block[own] = NO_SCORE
-        better = np.flatnonzero((block >= scores[rows, -1:]).any(axis=1))
-        if not len(better):
-            return
-        at = better + queries.start[q]
-        all_scores = np.hstack([scores[at], block[better]])
-        all_ids = np.hstack([ids[at], np.where(own[better], -1, data.ids[None, columns])])
-        best = np.lexsort((all_ids, -all_scores.astype(np.float64) if kind is np.float64 else ~all_scores), axis=1)[:, :k]
-        scores[at], ids[at] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
+        for i in np.flatnonzero((block >= scores[rows, -1:]).any(axis=1)):
+            good = np.flatnonzero((block[i] >= scores[queries.start[q] + i, -1]) & ~own[i])
+            at = queries.start[q] + i
+            all_scores = np.concatenate([scores[at], block[i, good]])
+            all_ids = np.concatenate([ids[at], data.ids[columns[good]]])
+            best = np.lexsort((all_ids, ~all_scores))[:k]
+            scores[at], ids[at] = all_scores[best], all_ids[best]
 
     pending = [(0, np.array([0]))]
     while pending:
@@ -104,35 +105,34 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
             wide = inner & (data.radius[nodes] >= queries.radius[q])
             narrower = np.concatenate([nodes[~wide], *(data.children[d] for d in nodes[wide])])
             pending.extend((child, narrower) for child in queries.children[q])
-        elif inner.any():
-            # The most promising node is opened first, so that its scores prune the others.
-            last = int(np.flatnonzero(inner)[-1])
-            pending.append((q, nodes[:last]))
-            for d in nodes[last + 1:][::-1]:
-                compare(q, d)
-            pending.append((q, data.children[nodes[last]]))
         else:
-            for d in nodes[::-1]:
-                if bounds(q, np.array([d]))[0] >= scores[queries.start[q]:queries.end[q], -1].min():
-                    compare(q, d)
+            # Leaves with the highest bounds come first, so that their scores prune the others.
+            leaves, top = nodes[~inner], bounds(q, nodes[~inner])
+            end, size = len(leaves), 16
+            while end and top[end - 1] >= scores[queries.start[q]:queries.end[q], -1].min():
+                compare(q, leaves[max(0, end - size):end])
+                end, size = max(0, end - size), size * 4
+            if inner.any():
+                pending.append((q, np.concatenate([data.children[d] for d in nodes[inner]])))
     return scores, ids
 
 
-def _trees(vectors: DataFrame, blocks: int) -> DataFrame:
+def _trees(vectors: DataFrame, blocks: int, leaf_size: int) -> DataFrame:
     """One row per block of ``vec_id``, ``vector``: the pickled cover tree."""
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         width = max(map(len, rows["vector"]))
         points = np.zeros((len(rows), width), dtype=np.int64)
         for i, vector in enumerate(rows["vector"]):
             points[i, :len(vector)] = vector
-        tree = CoverTree(rows["vec_id"].to_numpy(), points)
+        tree = CoverTree(rows["vec_id"].to_numpy(), points, leaf_size)
         return pd.DataFrame({"block": [int(rows["block"].iloc[0])], "tree": [pickle.dumps(tree.__dict__)]})
 
     return (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
             .groupBy("block").applyInPandas(build, "block int, tree binary"))
 
 
-def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_block: int = 8192) -> DataFrame:
+def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_block: int = 8192,
+                   leaf_size: int = 256) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, found exactly.
 
     Both tables hold ``vec_id`` and integer components ``vector``; a vector whose id or components are null
@@ -145,10 +145,10 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_
         usable = (rows.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
                   .selectExpr("cast(vec_id as long) vec_id", "vector"))
         blocks = 1 + usable.count() // rows_per_block
-        return materialize(_trees(usable, blocks), "cover_trees"), blocks
+        return materialize(_trees(usable, blocks, leaf_size), "cover_trees"), blocks
 
     data, blocks = packed(vectors)
-    asked, _ = packed(queries)
+    asked, query_blocks = packed(queries)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def tree(blob: bytes) -> CoverTree:
@@ -169,7 +169,7 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_
                                     "vec_id": ids[found], "score": scores[found]})
 
     pairs = (asked.select(F.col("tree").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-             .join(data, "block").select("asked", "tree"))
+             .join(data, "block").select("asked", "tree").repartition(blocks * query_blocks))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInPandas(meet, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

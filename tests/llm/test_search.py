@@ -14,7 +14,7 @@ def test_equals_brute_force(spark, spread):
     points[100:200] = points[0]  # many equal vectors, so that scores tie
     rows = [(i, points[i].tolist()) for i in range(900)] + [(None, [1] * 8), (1000, None), (1001, [1, None])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    got = top_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=4, rows_per_block=200).collect()
+    got = top_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=4, rows_per_block=200, leaf_size=16).collect()
     expected = []
     for query in range(0, 900, 10):
         scores = points @ points[query]
