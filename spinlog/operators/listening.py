@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import in_range, month_start
-from spinlog.operators.ranking import top_k
+from spinlog.operators.ranking import number_all, top_k
 from spinlog.sources.catalog import Catalog
 
 
@@ -183,3 +183,17 @@ def album_completion(catalog: Catalog) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("tracks"), F.count("played").alias("tracks_played")))
     return (per_album.join(catalog.album.select("library_id", "album_id", "album_name"), ["library_id", "album_id"])
             .withColumn("completion", F.col("tracks_played") / F.col("tracks")))
+
+
+def forgotten_favourites(catalog: Catalog, min_plays: int = 5, quiet_days: int = 180) -> DataFrame:
+    """Tracks played ``min_plays`` times or more, but not in the last ``quiet_days`` before the library's last play."""
+    per_track = plays_per_track(catalog.play)
+    ends = per_track.groupBy("library_id").agg(F.max("last_played").alias("end"))
+    quiet_since = F.col("end") - F.make_dt_interval(hours=F.lit(24 * quiet_days))
+    tracks = catalog.track.select("library_id", "track_id", "itunes_id", "track_name")
+    found = (per_track.where(F.col("plays") >= min_plays).join(tracks, ["library_id", "track_id"])
+             .join(ends, "library_id").where(F.col("last_played") < quiet_since))
+    # Persistent ids are random, so their first characters split equally played tracks evenly.
+    coarse = [-F.col("plays"), F.coalesce(F.substring("itunes_id", 1, 2), F.lit(""))]
+    return number_all(found, ["library_id"], coarse, [F.asc("itunes_id"), F.asc("track_id")], "row_number").select(
+        "library_id", "row_number", "itunes_id", "track_name", "plays", F.col("last_played").alias("last_play"))

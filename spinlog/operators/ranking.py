@@ -42,6 +42,22 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int
             .where(F.col(rank_col) <= k))
 
 
+def number_all(df: DataFrame, group: list[str], coarse: list[Column], fine: list[Column], rank_col: str) -> DataFrame:
+    """Number every row of each group by ``coarse``, then ``fine``, without sorting a whole group in one task.
+
+    Rows with equal ``coarse`` values are numbered among themselves and moved up by the rows before them, which
+    are counted per value. ``coarse`` is given in ascending order and holds no nulls.
+    """
+    keys = [f"_coarse{i}" for i in range(len(coarse))]
+    df = df.withColumns(dict(zip(keys, coarse)))
+    before = Window.partitionBy(*group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(*group, *keys).agg(F.count("*").alias("_rows"))
+              .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
+    position = F.row_number().over(Window.partitionBy(*group, *keys).orderBy(*fine))
+    return (df.withColumn("_position", position).join(starts, [*group, *keys])
+            .withColumn(rank_col, F.col("_start") + F.col("_position")).drop(*keys, "_position", "_start"))
+
+
 def rank_band(df: DataFrame, partition_by: list[str], order_by: list[Column], offset: int, n: int,
               rank_col: str) -> DataFrame:
     """Ranks offset+1 .. offset+n of each group, renumbered from 1."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.functions.calendar import month_bounds
-from spinlog.operators import listening, sketches
+from spinlog.operators import artists, listening, sketches
 from spinlog.sources.catalog import Catalog, read_table
 
 
@@ -108,6 +108,21 @@ def album_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
         "album_id", "library_id", "album_name", "tracks", "tracks_played", "completion")
 
 
+def forgotten_favourites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A playlist per library of tracks once played often, but not for half a year."""
+    return listening.forgotten_favourites(Catalog.read(spark, tables_dir))
+
+
+def artist_spelling_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist row with the spelling that stands for all of its library's spellings of that artist."""
+    return artists.spelling_merge(Catalog.read(spark, tables_dir))
+
+
+def similar_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten artists to suggest for each artist: those most often played by the same libraries."""
+    return artists.similar_artists(Catalog.read(spark, tables_dir))
+
+
 def approx_global_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter (artist, title) groups across libraries from Misra-Gries summaries."""
     return sketches.approx_global_top_tracks(Catalog.read(spark, tables_dir))
@@ -273,3 +288,54 @@ def loved_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from spinlog.operators import propensity
 
     return propensity.loved_propensity(Catalog.read(spark, tables_dir))
+
+FORGOTTEN_FAVOURITES_SQL = """
+WITH ends AS (SELECT library_id, max(played_at) AS last FROM play GROUP BY ALL),
+counts AS (
+  SELECT t.library_id, t.track_id, t.itunes_id, t.track_name, count(*) AS plays, max(p.played_at) AS last_play
+  FROM play p JOIN track t ON t.track_id = p.track_id AND t.library_id = p.library_id GROUP BY ALL
+)
+SELECT c.library_id, row_number() OVER (PARTITION BY c.library_id ORDER BY plays DESC, itunes_id, track_id) AS row_number,
+       itunes_id, track_name, plays, last_play
+FROM counts c JOIN ends e ON e.library_id = c.library_id
+WHERE plays >= 5 AND last_play < e.last - INTERVAL 4320 HOURS
+"""
+
+ARTIST_SPELLING_MERGE_SQL = r"""
+WITH plays AS (SELECT track_id, count(*) AS plays FROM play GROUP BY ALL),
+sizes AS (
+  SELECT artist_id, count(*) AS tracks, sum(coalesce(plays, 0)) AS plays
+  FROM track LEFT JOIN plays USING (track_id) GROUP BY ALL
+),
+named AS (
+  SELECT a.*, coalesce(s.tracks, 0) AS n_tracks, coalesce(s.plays, 0) AS n_plays,
+         regexp_replace(lower(nfc_normalize(artist_name)), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS spelling
+  FROM artist a LEFT JOIN sizes s USING (artist_id)
+)
+SELECT artist_id, library_id, artist_name, first_value(artist_id) OVER best AS merged_id,
+       first_value(artist_name) OVER best AS merged_name, count(*) OVER alike AS spellings,
+       CAST(sum(n_tracks) OVER alike AS BIGINT) AS tracks, CAST(sum(n_plays) OVER alike AS BIGINT) AS plays
+FROM named
+WINDOW alike AS (PARTITION BY library_id, spelling),
+       best AS (PARTITION BY library_id, spelling ORDER BY n_tracks DESC, artist_id)
+"""
+
+SIMILAR_ARTISTS_SQL = """
+WITH heard AS (
+  SELECT DISTINCT p.library_id, a.artist_name
+  FROM play p JOIN track t ON t.track_id = p.track_id JOIN artist a ON a.artist_id = t.artist_id
+),
+sizes AS (SELECT artist_name, count(*) AS n FROM heard GROUP BY ALL),
+pairs AS (
+  SELECT x.artist_name, y.artist_name AS similar_artist, count(*) AS shared
+  FROM heard x JOIN heard y ON x.library_id = y.library_id AND x.artist_name <> y.artist_name
+  GROUP BY ALL HAVING count(*) >= 2
+),
+scored AS (
+  SELECT p.*, shared / (a.n + b.n - shared) AS similarity
+  FROM pairs p JOIN sizes a ON a.artist_name = p.artist_name JOIN sizes b ON b.artist_name = p.similar_artist
+)
+SELECT artist_name, row_number() OVER (PARTITION BY artist_name ORDER BY similarity DESC, shared DESC, similar_artist) AS rank,
+       similar_artist, shared, similarity
+FROM scored QUALIFY rank <= 10
+"""
