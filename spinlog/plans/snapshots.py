@@ -304,10 +304,12 @@ def library_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bad_library_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed files that are not well-formed property lists, with the reason."""
+    """Landed files that are not well-formed property lists, with the reason; the list is also written out."""
+    from spinlog.session import materialize
     from spinlog.sources import library_files as L
 
-    return L.quarantined(L.parse_files(read_table(spark, tables_dir, "library_files")))
+    return materialize(L.quarantined(L.parse_files(read_table(spark, tables_dir, "library_files"))), "quarantine")
+
 
 LIVE_MONTHLY_COUNTS_SQL = f"""
 WITH h AS ({PLAY_HISTORY_REBUILD_SQL})

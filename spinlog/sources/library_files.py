@@ -1,4 +1,4 @@
-"""Landed library files (XML property lists) parsed into one row per track tag, in file order.
+"""Landed library files (XML property lists) parsed into one row per track, its tags in file order.
 
 Each distinct path is parsed once, from its latest landed copy. A property list pairs every ``<key>``
 with the element after it, which column-oriented XML readers do not keep, so each file is parsed whole
@@ -14,25 +14,17 @@ import datetime as dt
 import plistlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spinlog.session import ship_by_value
 
 ship_by_value(__name__)
 
-PARSED_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("library_id", T.StringType()),
-    T.StructField("landed_at", T.TimestampNTZType()),
-    T.StructField("track_key", T.LongType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+TAGS = "array<struct<tag: string, value: string>>"
+PARSED_SCHEMA = ("file_path string, library_id string, landed_at timestamp_ntz, written_at timestamp_ntz, "
+                 f"track_key bigint, tags {TAGS}, error string")
 
 
 def render_value(value) -> str:
@@ -52,8 +44,8 @@ def render_value(value) -> str:
     return str(value)
 
 
-def parse_library(body: str) -> list[tuple[int, int, str, str]]:
-    """(track_key, position, tag, value) for every tag of every entry of the top-level Tracks dict.
+def parse_library(body: str) -> tuple[dt.datetime | None, list[tuple[int, list[dict]]]]:
+    """The header's Date and, for every entry of the top-level Tracks dictionary, its key and tags in file order.
 
     Raises ValueError when the body is not a well-formed property list holding a Tracks dictionary.
     """
@@ -63,47 +55,51 @@ def parse_library(body: str) -> list[tuple[int, int, str, str]]:
         raise ValueError(f"not a well-formed property list: {type(exc).__name__}: {exc}") from None
     if not isinstance(library, dict) or not isinstance(library.get("Tracks"), dict):
         raise ValueError("no top-level Tracks dictionary")
-    out = []
+    entries = []
     for key, entry in library["Tracks"].items():
         if not isinstance(entry, dict):
             raise ValueError(f"track {key!r} is not a dictionary")
-        track_key = int(key)
-        for position, (tag, value) in enumerate(entry.items(), start=1):
-            out.append((track_key, position, tag, render_value(value)))
-    return out
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in PARSED_SCHEMA.fields]
-    for pdf in batches:
-        rows = []
-        for path, library_id, landed_at, body in zip(pdf["file_path"], pdf["library_id"], pdf["landed_at"], pdf["body"]):
+        entries.append((int(key), [{"tag": tag, "value": render_value(value)} for tag, value in entry.items()]))
+    date = library.get("Date")
+    return (date if isinstance(date, dt.datetime) else None), entries
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([
+        ("file_path", pa.string()), ("library_id", pa.string()), ("landed_at", pa.timestamp("us")),
+        ("written_at", pa.timestamp("us")), ("track_key", pa.int64()),
+        ("tags", pa.list_(pa.struct([("tag", pa.string()), ("value", pa.string())]))), ("error", pa.string())])
+    for batch in batches:
+        for file in batch.to_pylist():
+            body = file.pop("body")
             try:
-                tags = parse_library(body)
+                file["written_at"], entries = parse_library(body or "")
             except (ValueError, TypeError) as exc:
-                rows.append((path, library_id, landed_at, None, None, None, None, str(exc)))
+                yield pa.RecordBatch.from_pylist([file | {"error": str(exc)}], schema=schema)
                 continue
-            rows.extend((path, library_id, landed_at, k, p, t, v, None) for k, p, t, v in tags)
-        yield pd.DataFrame(rows, columns=columns)
+            rows = [file | {"track_key": key, "tags": tags} for key, tags in entries]
+            yield pa.RecordBatch.from_pylist(rows or [file], schema=schema)
 
 
 def latest_copies(files: DataFrame) -> DataFrame:
-    """One row per file_path: its most recently landed copy."""
-    latest = F.max_by(F.struct("library_id", "landed_at", "body"), "landed_at")
+    """One row per file_path: its most recently landed copy (of several at that time, the greatest body)."""
+    latest = F.max_by(F.struct("library_id", "landed_at", "body"), F.struct("landed_at", "body"))
     return (files.groupBy("file_path").agg(latest.alias("f"))
             .select("file_path", "f.library_id", "f.landed_at", "f.body"))
 
 
-def parse_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Parsed tags and parse errors of the latest copy of every landed file (see PARSED_SCHEMA)."""
-    copies = latest_copies(files)
-    copies = copies.repartition(partitions, "file_path") if partitions else copies.repartition("file_path")
-    return copies.mapInPandas(_parse_batches, PARSED_SCHEMA)
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per track of the latest copy of every landed file, or one with the error of a broken file.
+
+    A file without tracks gives one row that has neither. The grouping by path already spreads the files.
+    """
+    return latest_copies(files).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def scanned_tags(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("error").isNull())
-            .select("file_path", "library_id", "track_key", "position", "tag", "value"))
+    """One row per tag, numbered from 1 in file order."""
+    return (parsed.select("file_path", "library_id", "track_key", F.posexplode("tags").alias("position", "t"))
+            .select("file_path", "library_id", "track_key", (F.col("position") + 1).alias("position"), "t.tag", "t.value"))
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -111,9 +107,8 @@ def quarantined(parsed: DataFrame) -> DataFrame:
             .select("file_path", "library_id", "landed_at", F.col("error").alias("reason")))
 
 
-def as_snapshot_rows(tags: DataFrame) -> DataFrame:
-    """Scanned tags regrouped into landed-snapshot rows: (file_path, library_id, track_key, tags in order)."""
-    ordered = F.array_sort(F.collect_list(F.struct("position", "tag", "value")))
-    return (tags.groupBy("file_path", "library_id", "track_key")
-            .agg(F.transform(ordered, lambda e: F.struct(e.getField("tag").alias("tag"),
-                                                         e.getField("value").alias("value"))).alias("tags")))
+def as_snapshot_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed tracks as landed snapshot rows; a file without a Date counts as written when it landed."""
+    return parsed.where(F.col("track_key").isNotNull()).select(
+        "library_id", F.coalesce("written_at", "landed_at").alias("snapshot_ts"), "landed_at",
+        F.col("file_path").alias("source_file"), "track_key", "tags")
