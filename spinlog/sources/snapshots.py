@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.functions.text import slug
+from spinlog.session import materialize
+
 SNAPSHOT_KEY = ["library_id", "snapshot_ts"]
 ROW_COLUMNS = ["library_id", "snapshot_ts", "track_key", "tags"]
 
@@ -139,6 +142,23 @@ def staging(snapshots: DataFrame, export_fields: bool = False) -> DataFrame:
     return with_tag_columns(latest_kept_rows(snapshots), columns)
 
 
+def full_staging(snapshots: DataFrame) -> DataFrame:
+    """Staging with every tag that its rows carry, each as a text column under its slugged name.
+
+    Tags whose slugs are equal share a column, which takes the first one present. The set of tag names
+    is the player's vocabulary, so it is read to Spark's driver to name the columns.
+    """
+    rows = materialize(latest_kept_rows(snapshots).select(*SNAPSHOT_KEY, "tags"), "staged")
+    names = (rows.select(F.explode(F.col("tags").getField("tag")).alias("tag")).distinct()
+             .select("tag", slug(F.col("tag")).alias("name")).orderBy("tag").collect())
+    columns: dict[str, list[str]] = {c: [] for c in ("persistent_id", *EXPORT_TAGS, *STAGING_TAGS)}
+    for row in names:
+        if row["name"] not in SNAPSHOT_KEY:
+            columns.setdefault(row["name"], []).append(row["tag"])
+    return rows.select(*SNAPSHOT_KEY, *[F.coalesce(*map(tag, tags), F.lit(None).cast("string")).alias(name)
+                                        for name, tags in columns.items()])
+
+
 def publish_staging(staged: DataFrame, rejected: DataFrame, root: str) -> None:
     """Write staging partitioned by library, replacing only the libraries present in ``staged``.
 
