@@ -7,11 +7,12 @@ rows ever need to meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions import text as X
 from spinlog.operators.ranking import top_k
+from spinlog.session import materialize
 from spinlog.sources import snapshots as S
 
 INTEGER_FIELDS = ["year", "total_time", "play_count", "track_number", "bpm"]
@@ -131,56 +132,65 @@ def consecutive_valid(snapshots: DataFrame) -> DataFrame:
             .where(F.col("prev_ts").isNotNull()))
 
 
-def _paired_rows(snapshots: DataFrame, columns: dict[str, str], how: str) -> DataFrame:
-    """Kept rows of each valid snapshot beside the same persistent id's row in the previous one."""
-    rows = S.with_tag_columns(S.valid_kept_rows(snapshots), {"persistent_id": "Persistent ID", **columns})
-    rows = rows.where(F.col("persistent_id").isNotNull())
-    pairs = consecutive_valid(snapshots)
-    current = rows.join(pairs, S.SNAPSHOT_KEY, "left_semi").withColumn("_cur_row", F.lit(True))
-    previous = (rows.join(pairs.withColumnRenamed("snapshot_ts", "_cur").withColumnRenamed("prev_ts", "snapshot_ts"),
-                          S.SNAPSHOT_KEY)
-                .select("library_id", F.col("_cur").alias("snapshot_ts"), "persistent_id",
-                        *[F.col(c).alias(f"prev_{c}") for c in columns], F.lit(True).alias("_prev_row")))
-    return current.join(previous, [*S.SNAPSHOT_KEY, "persistent_id"], how)
+def _numbered_valid(snapshots: DataFrame) -> DataFrame:
+    """Valid snapshots, numbered by time within their library, with the time of the next one."""
+    by_time = Window.partitionBy("library_id").orderBy("snapshot_ts")
+    return materialize(S.valid_snapshots(snapshots).withColumn("number", F.row_number().over(by_time))
+                       .withColumn("next_ts", F.lead("snapshot_ts").over(by_time)), "valid_snapshots")
+
+
+def _followed_rows(snapshots: DataFrame, numbered: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Kept rows of valid snapshots, each with ``before``, the same persistent id's row one snapshot earlier.
+
+    ``vanishes`` marks ids that the next valid snapshot lacks. Rows are followed by one shuffle on the id.
+    """
+    rows = S.with_tag_columns(snapshots.where(S.is_kept()).join(numbered, S.SNAPSHOT_KEY),
+                              {"persistent_id": "Persistent ID", **columns}, [*numbered.columns])
+    by_id = Window.partitionBy("library_id", "persistent_id").orderBy("number")
+    before, after = F.lag(F.struct("number", *columns)).over(by_id), F.lead("number").over(by_id)
+    # An id has one kept row in a valid snapshot, so rows that are equal here are repeated deliveries.
+    return (rows.where(F.col("persistent_id").isNotNull()).distinct()
+            .withColumn("before", before).withColumn("after", after)
+            .withColumn("before", F.when(F.col("before.number") == F.col("number") - 1, F.col("before")))
+            .withColumn("vanishes", F.col("next_ts").isNotNull() & ~F.col("after").eqNullSafe(F.col("number") + 1)))
+
+
+def _count(column: str) -> Column:
+    return F.coalesce(X.as_int(F.col(column)), F.lit(0)).cast("long")
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """Tracks added, removed, renamed or played more between consecutive valid snapshots."""
     c = F.col
-    paired = _paired_rows(snapshots, {"name": "Name", "play_count": "Play Count"}, "full_outer")
-    now = F.coalesce(X.as_int(c("play_count")), F.lit(0)).cast("long")
-    before = F.coalesce(X.as_int(c("prev_play_count")), F.lit(0)).cast("long")
-    both = c("in_current") & c("in_previous")
-    events = F.array(
-        F.when(~c("in_previous"), F.struct(F.lit("added").alias("change"), F.lit(None).cast("long").alias("d"))),
-        F.when(~c("in_current"), F.struct(F.lit("removed").alias("change"), F.lit(None).cast("long").alias("d"))),
-        F.when(both & ~c("name").eqNullSafe(c("prev_name")),
-               F.struct(F.lit("renamed").alias("change"), F.lit(None).cast("long").alias("d"))),
-        F.when(both & (now > before), F.struct(F.lit("played").alias("change"), (now - before).alias("d"))),
-    )
-    marked = (paired.withColumn("in_current", c("_cur_row").isNotNull())
-              .withColumn("in_previous", c("_prev_row").isNotNull()))
-    return (marked.select(*S.SNAPSHOT_KEY, "persistent_id", F.explode(F.array_compact(events)).alias("e"))
-            .select(*S.SNAPSHOT_KEY, "persistent_id", c("e.change").alias("change"), c("e.d").alias("plays_delta")))
+    rows = _followed_rows(snapshots, _numbered_valid(snapshots), {"name": "Name", "play_count": "Play Count"})
+    more = _count("play_count") - _count("before.play_count")
+
+    def event(when: Column, change: str, at: str = "snapshot_ts", delta: Column = F.lit(None).cast("long")) -> Column:
+        return F.when(when, F.struct(c(at).alias("snapshot_ts"), F.lit(change).alias("change"), delta.alias("plays_delta")))
+
+    both = c("before").isNotNull()
+    events = F.array(event(~both & (c("number") > 1), "added"), event(c("vanishes"), "removed", "next_ts"),
+                     event(both & ~c("name").eqNullSafe(c("before.name")), "renamed"),
+                     event(both & (more > 0), "played", delta=more))
+    return (rows.select("library_id", "persistent_id", F.explode(F.array_compact(events)).alias("e"))
+            .select("library_id", "e.snapshot_ts", "persistent_id", "e.change", "e.plays_delta"))
 
 
 def missed_plays(snapshots: DataFrame) -> DataFrame:
     """Per library: plays the history cannot record because snapshots keep only the last play."""
     c = F.col
-    paired = _paired_rows(snapshots, {"play_count": "Play Count", "play_date_utc": "Play Date UTC"}, "inner")
-    delta = (F.coalesce(X.as_int(c("play_count")), F.lit(0)) - F.coalesce(X.as_int(c("prev_play_count")), F.lit(0)))
-    recorded = F.when(c("play_date_utc").isNotNull() & ~c("play_date_utc").eqNullSafe(c("prev_play_date_utc")), 1) \
-        .otherwise(0)
-    per_pair = paired.select("library_id", delta.cast("long").alias("delta"), recorded.alias("recorded"))
-    sums = per_pair.groupBy("library_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.when(c("delta") > 0, c("delta")).otherwise(0)).alias("total_delta"),
-        F.sum("recorded").cast("long").alias("recorded_plays"),
-        F.sum(F.greatest(c("delta") - c("recorded"), F.lit(0))).alias("missed"))
-    libraries = consecutive_valid(snapshots).select("library_id").distinct()
-    return (libraries.join(sums, "library_id", "left")
-            .select("library_id", *[F.coalesce(c(x), F.lit(0)).cast("long").alias(x)
-                                    for x in ("pairs", "total_delta", "recorded_plays", "missed")]))
+    numbered = _numbered_valid(snapshots)
+    rows = _followed_rows(snapshots, numbered, {"play_count": "Play Count", "play_date_utc": "Play Date UTC"})
+    recorded = c("play_date_utc").isNotNull() & ~c("play_date_utc").eqNullSafe(c("before.play_date_utc"))
+    sums = (rows.where(c("before").isNotNull())
+            .select("library_id", (_count("play_count") - _count("before.play_count")).alias("delta"),
+                    recorded.cast("long").alias("recorded"))
+            .groupBy("library_id").agg(
+                F.count(F.lit(1)).alias("pairs"), F.sum(F.greatest("delta", F.lit(0))).alias("total_delta"),
+                F.sum("recorded").alias("recorded_plays"),
+                F.sum(F.greatest(c("delta") - c("recorded"), F.lit(0))).alias("missed")))
+    return (numbered.where("number = 2").select("library_id").join(sums, "library_id", "left")
+            .na.fill(0, ["pairs", "total_delta", "recorded_plays", "missed"]))
 
 
 def duplicate_natural_keys(staged: DataFrame) -> DataFrame:
