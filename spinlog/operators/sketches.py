@@ -68,7 +68,8 @@ def heavy_hitters(items: DataFrame, keys: list[str], weight: str, k: int = HEAVY
     merged = partial.groupBy(*keys, "is_total").agg(F.sum("weight").alias("weight"))
     everything = Window.partitionBy(F.lit(0))
     ranked = Window.partitionBy(F.lit(0)).orderBy(F.col("weight").desc())
-    counters = merged.where(~F.col("is_total"))
+    # Only the k largest can outlive the cut, so the windows below see k + 1 rows at most.
+    counters = merged.where(~F.col("is_total")).orderBy(F.desc("weight")).limit(k + 1)
     total = merged.where("is_total").select(F.col("weight").alias("total"))
     cut = (counters.withColumn("_pos", F.row_number().over(ranked))
            .withColumn("_cut", F.max(F.when(F.col("_pos") == k + 1, F.col("weight"))).over(everything)))
