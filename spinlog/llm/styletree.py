@@ -29,7 +29,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark output q ruby rb rp rt "
                    "s samp small span strike strong sub sup time tt u var img wbr br".split())
 # Elements that a new one of the same kind closes, with the elements that shield those outside them.
-CLOSES_ITSELF = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
+CLOSES_ITSELF = {"a": "", "li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 # Words in classes, ids and roles that name a part which is not the article.
 BOILERPLATE_WORDS = frozenset(
@@ -54,32 +54,37 @@ def style_of(tag: str, attributes: str) -> tuple[str, float]:
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with its style path, without parts of weight 0.
 
-    Inline elements and line breaks stay within their block. Unclosed and stray tags are tolerated as in a
+    Inline elements and line breaks stay within their block, also those whose own text is left out. Unclosed and stray tags are tolerated as in a
     browser. Where the page has an ``article`` (else ``main``) element, only text inside it counts.
     """
     stack: list[tuple[str, str, float]] = [("", "", 1.0)]
     blocks: list[tuple[str, str]] = []
     pieces: list[str] = []
+    hidden = 0  # open elements of weight 0
 
     def close_block() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
-            if text and stack[-1][2]:
+            if text:
                 blocks.append((stack[-1][1], text))
 
     def close(tag: str, shields: tuple[str, ...] = ()) -> None:
+        nonlocal hidden
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] == tag:
-                close_block()
-                del stack[i:]
+                if tag not in INLINE:
+                    close_block()
+                closed = slice(i, i + 1 if tag in INLINE else None)
+                hidden -= sum(not weight for _, _, weight in stack[closed])
+                del stack[closed]
                 return
             if stack[i][0] in shields:
                 return
 
     position = 0
     for m in TOKEN.finditer(page):
-        if m.start() > position:
+        if m.start() > position and not hidden:
             pieces.append(page[position:m.start()])
         position, tag = m.end(), (m["tag"] or "").lower()
         if not tag:
@@ -88,8 +93,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             if tag in ("br", "img", "wbr"):
                 pieces.append(" " if tag != "wbr" else "")
                 continue
-            style, weight = style_of(tag, m["attributes"]) if m["attributes"] and not m["end"] else (tag, 1.0)
-            if weight:
+            if not hidden and (m["end"] or not m["attributes"]):
                 continue
         if m["end"]:
             close(tag)
@@ -98,14 +102,22 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             close(tag, tuple(CLOSES_ITSELF[tag].split()))
         elif tag not in INLINE:
             close("p", ("article", "div", "section", "td", "li", "blockquote"))
+        if tag in INLINE:
+            weight = style_of(tag, m["attributes"])[1]
+            if hidden or not weight:  # elsewhere an inline element changes nothing, and its end tag is passed over
+                stack.append((tag, stack[-1][1], weight))
+                hidden += not weight
+            continue
         close_block()
         if tag in VOID:
             continue
         style, weight = style_of(tag, m["attributes"])
         if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
             weight = 0.0
-        stack.append((tag, f"{stack[-1][1]}/{style}", stack[-1][2] * weight))
-    pieces.append(page[position:])
+        stack.append((tag, f"{stack[-1][1]}/{style}", weight))
+        hidden += not weight
+    if not hidden:
+        pieces.append(page[position:])
     close_block()
     for root in ("article", "main"):
         inside = [x for x in blocks if re.search(rf"/{root}\b", x[0])]

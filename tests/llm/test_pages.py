@@ -42,6 +42,8 @@ def test_neighbouring_ranges_are_read_together():
     ("<nav>menu</nav><p>One<br>two <b>th</b>ree<p>Four<div class='side sidebar-left'>no</div>", ["One two three", "Four"]),
     ("<header>Site</header><article><header><h1>Title</h1></header>Text<div id=comments><p>hi</div></article>later", ["Title", "Text"]),
     ("<script>var a='</p>';</script><!-- <p>x --><ul><li>a<li>b<ul><li>c</ul></ul><form>f</form><p hidden>h", ["a", "b", "c"]),
+    ("<body><a class='skip-link' href='#main'>Skip</a><article><p>One <span class=share>x <span>y</span> z</span> two</p></article>", ["One two"]),
+    ("<a class=skip>Skip<p>menu <a href=x>One</a> two<p>Three<i class=ad>x</p>Four", ["One two", "Three", "Four"]),
     ("<div class=cookie-notice><p>We use</div><td>1<td>2<p title='a > b'>3", ["1", "2", "3"]),
 ])
 def test_blocks(page, text):
