@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from spinlog.session import materialize, ship_by_value
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<title\b.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
@@ -87,7 +88,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if m.start() > position and not hidden:
             pieces.append(page[position:m.start()])
         position, tag = m.end(), (m["tag"] or "").lower()
-        if not tag:
+        if not tag or tag == "head":  # a head has no text but its title, and its end tag may be left out
             continue
         if tag in INLINE:
             if tag in ("br", "img", "wbr"):

@@ -44,6 +44,8 @@ def test_neighbouring_ranges_are_read_together():
     ("<script>var a='</p>';</script><!-- <p>x --><ul><li>a<li>b<ul><li>c</ul></ul><form>f</form><p hidden>h", ["a", "b", "c"]),
     ("<body><a class='skip-link' href='#main'>Skip</a><article><p>One <span class=share>x <span>y</span> z</span> two</p></article>", ["One two"]),
     ("<a class=skip>Skip<p>menu <a href=x>One</a> two<p>Three<i class=ad>x</p>Four", ["One two", "Three", "Four"]),
+    ("<head><title>T</title><meta name=a><style>b</style><body><p>Text", ["Text"]),
+    ("<html><head><title>T</title><link href=a><p>Text", ["Text"]), ("<head><title>T</head><p>Text", ["Text"]),
     ("<div class=cookie-notice><p>We use</div><td>1<td>2<p title='a > b'>3", ["1", "2", "3"]),
 ])
 def test_blocks(page, text):
