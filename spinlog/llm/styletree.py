@@ -38,14 +38,21 @@ BOILERPLATE_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus discussion footer form login masthead menu modal nav navbar navigation "
     "newsletter notice notices notification pager pagination popup promo promoted promotion related replies "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+# Those that are also headings of articles, and so ids of their sections.
+HEADING_WORDS = frozenset("advertising discussion navigation notice notices promotion related replies search sharing social".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def style_of(tag: str, attributes: str) -> tuple[str, float]:
-    """An element's style name and the weight of its presentation: 0 for parts that are no article text."""
+def style_of(tag: str, attributes: str, in_article: bool = False) -> tuple[str, float]:
+    """An element's style name and the weight of its presentation: 0 for parts that are no article text.
+
+    Ids of headings, and of sections ``in_article``, are often made from the heading's text and say nothing here.
+    """
     if not attributes.strip():
         return tag, 0.0 if tag in BOILERPLATE_TAGS else 1.0
     named = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in ATTRIBUTE.finditer(attributes)]
-    words = {word for _, value in named for word in re.split(r"[\W_]+", value)}
+    words = {word for name, value in named if name != "id" or tag not in HEADINGS and not (tag == "section" and in_article)
+             for word in re.split(r"[\W_]+", value) if name != "id" or tag != "section" or word not in HEADING_WORDS}
     hidden = any(name == "hidden" for name, _ in named)
     site_header = "header" in words and tag not in ("h1", "h2", "h3") and not words & {"article", "entry", "post"}
     dropped = tag in BOILERPLATE_TAGS or hidden or site_header or bool(words & BOILERPLATE_WORDS)
@@ -55,8 +62,9 @@ def style_of(tag: str, attributes: str) -> tuple[str, float]:
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with its style path, without parts of weight 0.
 
-    Inline elements and line breaks stay within their block, also those whose own text is left out. Unclosed and stray tags are tolerated as in a
-    browser. Where the page has an ``article`` (else ``main``) element, only text inside it counts.
+    Inline elements and line breaks stay within their block, also those whose own text is left out. Unclosed
+    and stray tags are tolerated as in a browser. Only text inside ``article`` elements counts where they hold
+    most of it, else only text inside ``main`` if there is any.
     """
     stack: list[tuple[str, str, float]] = [("", "", 1.0)]
     blocks: list[tuple[str, str]] = []
@@ -112,19 +120,19 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         close_block()
         if tag in VOID:
             continue
-        style, weight = style_of(tag, m["attributes"])
-        if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
+        in_article = tag in ("header", "section") and any(x[0] in ("article", "main") for x in stack)
+        style, weight = style_of(tag, m["attributes"], in_article)
+        if tag == "header" and not in_article:
             weight = 0.0
         stack.append((tag, f"{stack[-1][1]}/{style}", weight))
         hidden += not weight
     if not hidden:
         pieces.append(page[position:])
     close_block()
-    for root in ("article", "main"):
-        inside = [x for x in blocks if re.search(rf"/{root}\b", x[0])]
-        if inside:
-            return inside
-    return blocks
+    articles, main = ([x for x in blocks if re.search(rf"/{root}\b", x[0])] for root in ("article", "main"))
+    if 2 * sum(len(text) for _, text in articles) > sum(len(text) for _, text in blocks):
+        return articles
+    return main or blocks
 
 
 def _digest(text: str) -> int:

@@ -46,6 +46,11 @@ def test_neighbouring_ranges_are_read_together():
     ("<a class=skip>Skip<p>menu <a href=x>One</a> two<p>Three<i class=ad>x</p>Four", ["One two", "Three", "Four"]),
     ("<head><title>T</title><meta name=a><style>b</style><body><p>Text", ["Text"]),
     ("<html><head><title>T</title><link href=a><p>Text", ["Text"]), ("<head><title>T</head><p>Text", ["Text"]),
+    ("<article><h2 id=related-work>Related work</h2><p>A<section id=comments-on-b><p>B</section><section class=comments>c</section></article>",
+     ["Related work", "A", "B"]),
+    ("<section id=discussion><h2 id=search>Search</h2><p>A</section><section id=comments>c</section>", ["Search", "A"]),
+    ("<div><p>The long main text</div><article>Teaser</article>", ["The long main text", "Teaser"]),
+    ("<main><p>The long main text<article>Teaser</article></main><div>more</div>", ["The long main text", "Teaser"]),
     ("<div class=cookie-notice><p>We use</div><td>1<td>2<p title='a > b'>3", ["1", "2", "3"]),
 ])
 def test_blocks(page, text):
