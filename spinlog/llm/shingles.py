@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,10 @@ from spinlog.session import ship_by_value
 _RANDOM = np.random.default_rng(20240229)
 BYTE_VALUES = _RANDOM.integers(1, 2 ** 63, 256, dtype=np.uint64)
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Code points of scripts written without spaces: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, Chinese, Japanese, Yi.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+            (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF),
+            (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)
 
@@ -30,11 +35,27 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of punctuation and white space beyond ASCII, and places where a character that is a word starts or has ended."""
+    leads = np.flatnonzero(data >= 0xC0)
+    lead = data[leads].astype(np.int32)
+    widths = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    points = lead & (0x7F >> widths)
+    for i in range(1, 4):
+        more = widths > i
+        points[more] = points[more] << 6 | data[leads[more] + i] & 0x3F
+    found, which = np.unique(points, return_inverse=True)
+    between = np.array([unicodedata.category(chr(x))[0] in "PZ" or x in (0x85, 0x200B) for x in found.tolist()], dtype=bool)[which]
+    alone = np.array([any(low <= x <= high for low, high in UNSPACED) for x in found.tolist()], dtype=bool)[which]
+    separators = np.concatenate([leads[between & (widths > i)] + i for i in range(4)])
+    return separators, np.concatenate([leads[alone], leads[alone] + widths[alone]])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word and the position of the text it is in.
 
-    Words are runs of letters and digits, compared in lower case; every character beyond ASCII counts as a
-    letter. Hashes are differences of one running sum over the bytes, so no word is handled on its own.
+    Words are runs of letters and digits, compared in lower case; beyond ASCII all but punctuation and white
+    space counts as a letter. In scripts written without spaces every character is a word. Hashes are differences of one running sum over the bytes, so no word is handled on its own.
     """
     texts = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -43,10 +64,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
     inside = WORD_BYTES[data]
+    separators, around = _beyond_ascii(data)
+    inside[separators] = False
     first, last = inside.copy(), inside.copy()
     borders = ends[(ends > 0) & (ends < len(data))]
     apart = np.zeros(len(data), dtype=bool)
     apart[borders] = True
+    apart[around[around < len(data)]] = True
     first[1:] &= ~inside[:-1] | apart[1:]
     last[:-1] &= ~inside[1:] | apart[1:]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last)

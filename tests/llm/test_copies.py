@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spinlog.llm import exactdedup, ngramjoin
+from spinlog.llm.shingles import word_hashes
 from tests.llm.rows import DOCUMENTS, STORY, documents
 
 
@@ -56,6 +58,20 @@ def test_similar_texts_against_all_pairs(spark):
     assert sum(links.values()) > 50
 
 
+@pytest.mark.parametrize(("text", "words"), [
+    ("one—two… «drei»\u00a0été, it’s 👍", "one two drei été it s 👍"), ("漢字、かな。abc漢x１", "漢 字 か な abc 漢 x１"), ("ไทย ok", "ไ ท ย ok")])
+def test_words_beyond_ascii(text, words):
+    hashes, owner = word_hashes(pa.array([text, *words.split()]))
+    assert hashes[owner == 0].tolist() == hashes[owner > 0].tolist() and len(set(owner)) == len(owner) - (owner == 0).sum() + 1
+
+
+def test_similar_texts_without_spaces(spark):
+    text = "".join(chr(0x4E00 + i * i % 5000) + "，" * (i % 9 == 0) for i in range(200))  # made up for the test
+    rows = [(1, text, "zh", "web"), (2, text[:100] + "一" + text[101:], "zh", "web"), (3, text[::-1], "zh", "web")]
+    got = {r.doc_id: r.group_id for r in ngramjoin.similar_documents(documents(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def test_similar_odd_rows(spark):
     got = {r.doc_id: (r.copy_id, r.n_links, r.group_id) for r in ngramjoin.similar_documents(documents(spark)).collect()}
     assert set(got) == {i for i, *_ in DOCUMENTS if i is not None}
