@@ -34,6 +34,8 @@ MALE_TITLES = ("Mr.", "Mr", "Herr", "Monsieur", "Señor", "Sr.", "г-н")
 OTHER_TITLES = ("Dr.", "Prof.", "Professor")
 
 CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-я]['’]?[^\W\d_]+(?:-[^\W\d_]+)?"
+LETTERS = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
+COMPOUND = re.compile(r"(?<!\w)[^\W\d_]+(?:['’-][^\W\d_]+)+(?!\w)")
 PERSON = re.compile(
     r"\b(?:(?P<title>" + "|".join(map(re.escape, (*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES))) + r")[  ]+"
     r"(?P<names>" + CAPITALISED + r"(?:[  ]" + CAPITALISED + r")?)"
@@ -41,6 +43,9 @@ PERSON = re.compile(
 # A capitalised word or title before another capitalised word: only such places can hold a person.
 BEFORE_NAME = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ](?:[^\s.,;:!?]*|[a-z]{1,4}\.)|г-н|г-жа)[  ]+(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
 NAME_STARTS = FEMALE | MALE | {*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES}
+# Words that follow a name in headings ("Mary The Queen") but are no names where they stand alone.
+NO_NAMES = frozenset("the and or of in on at to for from with by as is was he she it they we you this that der die das und ist im am "
+                     "le la les el los las et est de du des en un una une ein eine es il в и на не он она это".split())
 DIGIT = re.compile("[0-9]")
 EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])")
 NUMBER = re.compile(r"(?<![\w.])(?:\+|\()?\d(?:[ ().-]{0,2}\d){6,18}(?![\w]|\.\d)")
@@ -83,6 +88,16 @@ def _names(match: re.Match) -> Iterator[Mention]:
         yield Mention(base + start, base + end, kind, word.lower())
 
 
+def _bare_names(text: str, names: list[Mention]) -> Iterator[Mention]:
+    """Other places of a text that have a person's given or family name alone, as in "Jones said"."""
+    kinds = {x.value: x.kind for x in reversed(names) if x.value not in NO_NAMES}
+    for form in (LETTERS, COMPOUND) if kinds else ():
+        for m in form.finditer(text):
+            value = m[0].lower()
+            if value in kinds and m[0][0].isupper():
+                yield Mention(m.start(), m.end(), kinds[value], value)
+
+
 def find_mentions(text: str) -> list[Mention]:
     """Personal data and credentials in a text, in order and without overlaps."""
     found: list[Mention] = []
@@ -99,6 +114,7 @@ def find_mentions(text: str) -> list[Mention]:
     if not NAME_STARTS.isdisjoint(BEFORE_NAME.findall(text)):
         for m in PERSON.finditer(text):
             found += _names(m)
+        found += _bare_names(text, [x for x in found if x.kind.startswith(("given", "family"))])
     out: list[Mention] = []
     for mention in sorted(found, key=lambda x: (x.start, -x.end)):
         if not out or mention.start >= out[-1].end:
