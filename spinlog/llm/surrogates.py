@@ -9,6 +9,7 @@ that lose such a collision are drawn again.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,8 +49,10 @@ NO_NAMES = frozenset("the and or of in on at to for from with by as is was he sh
                      "le la les el los las et est de du des en un una une ein eine es il в и на не он она это".split())
 DIGIT = re.compile("[0-9]")
 EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])")
-NUMBER = re.compile(r"(?<![\w.])(?:\+|\()?\d(?:[ ().-]{0,2}\d){6,18}(?![\w]|\.\d)")
-IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])")
+# Runs of digit groups, and where in them a number can start.
+NUMBER = re.compile(r"(?<!\w)(?<!\d\.)(?:[+(]?\d(?:[ ().-]{0,2}\d){6,}|\d{1,3}(?:\.\d{1,3}){3})(?!\w)")
+GROUP = re.compile(r"(?<=[ (-])[+(]?\d")
+IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?!\w|:\w)")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ACCESS_KEY = re.compile(r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b")
 CREDENTIAL = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']{0,256}\d)([^\s\"',;]{8,256})")
@@ -60,6 +63,8 @@ NUMBER_KINDS = (
     ("ssn", re.compile(r"\d{3}-\d{2}-\d{4}")),
     ("phone", re.compile(r"\+\d[\d ().-]{7,20}\d|\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}")),
 )
+CARD = tuple(x for x in NUMBER_KINDS if x[0] == "card")
+OTHER_NUMBERS = tuple(x for x in NUMBER_KINDS if x[0] != "card")
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 CONSONANTS = {"latin": "bdfghklmnprstvz", "cyrillic": "бвгдзклмнпрст"}
 GIVEN_ENDINGS = {("latin", "f"): "a", ("latin", "m"): "o", ("cyrillic", "f"): "а", ("cyrillic", "m"): "й"}
@@ -107,7 +112,7 @@ def find_mentions(text: str) -> list[Mention]:
         found += [Mention(m.start(), m.end(), "access-key", m[0]) for m in ACCESS_KEY.finditer(text)]
     if DIGIT.search(text):
         found += [Mention(m.start(1), m.end(1), "credential", m[1]) for m in CREDENTIAL.finditer(text)]
-        found += [Mention(m.start(), m.end(), "ipv6", m[0].lower()) for m in IPV6.finditer(text)]
+        found += _ipv6(text)
         found += [Mention(m.start(), m.end(), "iban", m[0].replace(" ", "")) for m in IBAN.finditer(text)]
         for m in NUMBER.finditer(text):
             found += _numbers(text, m.start(), m.end())
@@ -122,22 +127,47 @@ def find_mentions(text: str) -> list[Mention]:
     return out
 
 
+def _ipv6(text: str) -> Iterator[Mention]:
+    """Full and shortened addresses; a colon after one is not part of it."""
+    for m in IPV6.finditer(text):
+        address = m[0][:-1] if re.search("[^:]:$", m[0]) else m[0]
+        try:
+            ipaddress.IPv6Address(address)
+        except ValueError:
+            continue
+        if DIGIT.search(address) or "::" not in address:
+            yield Mention(m.start(), m.start() + len(address), "ipv6", address.lower())
+
+
+def _form_at(text: str, start: int, end: int, kinds: tuple) -> Mention | None:
+    """The number of one of the ``kinds`` that starts at a place, if it ends with a group of digits."""
+    for kind, form in kinds:
+        m = form.match(text, start, end)
+        if m and not re.match(r"\w", text[m.end():m.end() + 1]):
+            digits = re.sub(r"\D", "", m[0])
+            if kind != "card" or check_digit(digits[:-1]) == digits[-1]:
+                return Mention(m.start(), m.end(), kind, m[0] if kind == "ip" else digits[-10:] if kind == "phone" else digits)
+    return None
+
+
+def _forms_within(text: str, start: int, end: int, kinds: tuple) -> Iterator[Mention]:
+    """Numbers of the ``kinds`` that start at any group of a run; only cards, which have a check digit, do so after a hyphen."""
+    at: int | None = start
+    while at is not None and at < end:
+        mention = _form_at(text, at, end, kinds) if at == start or text[at - 1] != "-" or kinds == CARD else None
+        if mention:
+            yield mention
+        following = GROUP.search(text, mention.end if mention else at + 1, end)
+        at = following.start() if following else None
+
+
 def _numbers(text: str, start: int, end: int) -> Iterator[Mention]:
-    """Numbers of a known form within a run of digit groups, which may hold several side by side."""
-    while start < end:
-        for kind, form in NUMBER_KINDS:
-            m = form.match(text, start, end)
-            if m and not text[m.end():m.end() + 1].isdigit():
-                digits = re.sub(r"\D", "", m[0])
-                if kind == "card" and check_digit(digits[:-1]) != digits[-1]:
-                    continue
-                yield Mention(m.start(), m.end(), kind, m[0] if kind == "ip" else digits[-10:] if kind == "phone" else digits)
-                start = m.end()
-                break
-        else:
-            start = next((i for i in range(start, end) if text[i] == " "), end)
-        while start < end and text[start] == " ":
-            start += 1
+    """Numbers of a known form within a run of digit groups: cards, then others between them."""
+    for card in _forms_within(text, start, end, CARD):
+        yield from _forms_within(text, start, card.start, OTHER_NUMBERS)
+        yield card
+        start = card.end
+    yield from _forms_within(text, start, end, OTHER_NUMBERS)
 
 
 class Surrogates:
