@@ -113,17 +113,21 @@ def train(texts: list[bytes], labels: list[str], filters: int = 8, steps: int =
 
 
 def fit(labelled: DataFrame, rows_per_language: int = 400, characters: int = 2048, **options) -> ByteNetwork:
-    """Train on at most ``rows_per_language`` rows of each language, one random stretch of each text.
+    """Train on at most ``rows_per_language`` different texts of each language, one random stretch of each.
 
     ``labelled`` has ``text`` and ``lang``; rows without either or without letters are left out. Rows and
     stretches follow from a hash of the text, so a rerun learns the same network. Without any usable row
     every text is ``und``.
     """
-    usable = labelled.select("text", "lang").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    usable = (labelled.select("text", "lang").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+              .withColumn("text_hash", F.xxhash64("text")))
+    chosen = (usable.select("lang", "text_hash").distinct()
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("text_hash")))
+              .where(F.col("place") <= rows_per_language))
     start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - characters, F.lit(1)))
-    sample = (usable.select("lang", F.xxhash64("text").alias("text_hash"), F.substr("text", start.cast("int"), F.lit(characters)).alias("text"))
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("text_hash", "text")))
-              .where(F.col("place") <= rows_per_language).orderBy("lang", "place").collect())
+    stretch = F.substr("text", start.cast("int"), F.lit(characters))
+    sample = (usable.join(F.broadcast(chosen), ["lang", "text_hash"]).groupBy("lang", "place").agg(F.min(stretch).alias("text"))
+              .orderBy("lang", "place").collect())
     if not sample:
         return ByteNetwork([], [], np.zeros((0, 0)), np.zeros(0))
     return train([row["text"].encode() for row in sample], [row["lang"] for row in sample], **options)

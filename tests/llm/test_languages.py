@@ -30,6 +30,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert kept.count() > 55
 
 
+def test_copies_are_learned_once(spark, monkeypatch):
+    monkeypatch.setattr(languages, "train", lambda texts, labels: (texts, labels))
+    rows = [(i, f"text {'abcdefgh'[i % 8]}", "aa", "web") for i in range(160)]
+    texts, labels = languages.fit(documents(spark, rows), rows_per_language=5)
+    assert len(set(texts)) == len(texts) == len(labels) == 5
+
+
 def test_nothing_to_learn_from(spark):
     network = languages.fit(documents(spark, []))
     assert {r.lang_pred for r in languages.identify(documents(spark), network).collect()} == {"und"}
