@@ -62,13 +62,22 @@ class ByteNetwork:
             out.append(total.max(axis=1))
         return np.hstack(out)
 
-    def predict(self, texts: list[bytes]) -> np.ndarray:
-        """Probabilities of the languages for each text, averaged over its windows."""
+    def predict_windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of the languages for every window of all texts, and the number of windows of each text."""
         x, counts = windows(texts)
         tables = self.tables()
         parts = [softmax(self.features(x[i:i + 128], tables) @ self.weights + self.bias) for i in range(0, len(x), 128)]
-        starts = np.cumsum(counts) - counts
-        return np.add.reduceat(np.vstack(parts), starts, axis=0) / counts[:, None]
+        return np.vstack(parts), counts
+
+    def predict(self, texts: list[bytes]) -> np.ndarray:
+        """Probabilities of the languages for each text, averaged over its windows."""
+        found, counts = self.predict_windows(texts)
+        return np.add.reduceat(found, np.cumsum(counts) - counts, axis=0) / counts[:, None]
+
+    def known_share(self, texts: list[bytes], least_score: float) -> np.ndarray:
+        """The share of each text's windows in which any one language has at least ``least_score``."""
+        found, counts = self.predict_windows(texts)
+        return np.add.reduceat((found.max(axis=1) >= least_score).astype(float), np.cumsum(counts) - counts) / counts
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -157,10 +166,12 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose whole text is in a known language with at least ``least_score``, columns as they are.
+def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float = 0.5, least_share: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in known languages, columns as they are.
 
-    Texts that are null or have no letter are dropped. Rows are judged one by one, so ids may repeat or be null.
+    At least ``least_share`` of a text's windows must each be in some language with ``least_score`` or more; the
+    languages may differ, so a text in several of them stays. Texts that are null or have no letter are dropped.
+    Rows are judged one by one, so ids may repeat or be null.
     """
     place = docs.columns.index("text")
 
@@ -171,8 +182,8 @@ def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float =
                 usable = [bool(network.languages and LETTER.search(text or "")) for text in part.column(place).to_pylist()]
                 part = part.filter(pa.array(usable))
                 if part.num_rows:
-                    scores = network.predict([text.encode() for text in part.column(place).to_pylist()]).max(axis=1)
-                    yield part.filter(pa.array(scores >= least_score))
+                    shares = network.known_share([text.encode() for text in part.column(place).to_pylist()], least_score)
+                    yield part.filter(pa.array(shares >= least_share))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -27,7 +27,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all((r.lang_pred, r.score) == ("und", 0) for r in odd if r.doc_id in (4, 5, 6))
     kept = languages.keep_identified(documents(spark, [*rows, (90, None, None, None), (91, "123", None, None)]), network)
     assert kept.columns == documents(spark).columns and kept.where("doc_id >= 90").count() == 0
-    assert kept.count() > 55
+    assert kept.count() == 60
+    short = [(100 + i, " ".join(text.split()[:4]), None, None) for i, text, *_ in rows]
+    mixed = [(200 + i, " ".join(row[1] for row in rows[i:i + 3]), None, None) for i in range(0, 60, 3)]
+    assert languages.keep_identified(documents(spark, short + mixed), network).count() == 80
 
 
 def test_copies_are_learned_once(spark, monkeypatch):
