@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, surrogates, tokencounts, warc
+from spinlog.llm import (covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, surrogates, tokencounts, warc,
+                         whitening)
 from spinlog.session import fresh_dir
 
 
@@ -43,11 +44,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, sf_dir, "documents"))
 
 
+def _finite_embeddings(spark: SparkSession, sf_dir: str, entry: str) -> DataFrame:
+    """Embeddings without a null or non-finite component as ``vec_id`` and ``vector``, each entry x made ``entry``."""
+    return (_table(spark, sf_dir, "embeddings")
+            .where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
+            .selectExpr("vec_id", f"transform(embedding, x -> {entry}) vector"))
+
+
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors by inner product for every fiftieth embedding, in whole 1/256 steps."""
-    vectors = (_table(spark, sf_dir, "embeddings")
-               .where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
-               .selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) vector"))
+    vectors = _finite_embeddings(spark, sf_dir, "floor(256 * double(x))")
     return covertree.top_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
 
 
@@ -82,3 +88,12 @@ def private_documents(spark: SparkSession, sf_dir: str, key: bytes | None = None
     Without a ``key`` a random one is drawn for the run, so that nobody can repeat the replacement.
     """
     return surrogates.replace_personal_data(_table(spark, sf_dir, "documents"), key or os.urandom(32))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's 32 whitened components, from entries in whole 1/64 steps, raised by a million.
+
+    ``deviation`` is null where it exceeds a long, which takes some millions of rows.
+    """
+    vectors = _finite_embeddings(spark, sf_dir, "floor(64 * double(x)) + 1000000")
+    return whitening.whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation as long)"))
