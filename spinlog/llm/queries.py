@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import (covertree, exactdedup, languages, mixing, ngramjoin, pieces, styletree, surrogates, tokencounts, warc,
-                         whitening)
+from spinlog.llm import (covertree, exactdedup, languages, mixing, ngramjoin, packing, pieces, styletree, surrogates,
+                         tokencounts, warc, whitening)
 from spinlog.session import fresh_dir
 
 
@@ -97,3 +97,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     vectors = _finite_embeddings(spark, sf_dir, "floor(64 * double(x)) + 1000000")
     return whitening.whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of at most 2048 tokens, related texts together."""
+    packed = packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
