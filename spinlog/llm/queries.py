@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.llm import (covertree, exactdedup, languages, mixing, ngramjoin, packing, pieces, styletree, surrogates,
-                         tokencounts, warc, whitening)
+                         tokencounts, warc, whitening, wordruns)
 from spinlog.session import fresh_dir
 
 
@@ -103,3 +103,14 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of at most 2048 tokens, related texts together."""
     packed = packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end=1)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests of all runs and the collapsed text."""
+    found = wordruns.find_runs(docs).withColumn("longest", F.expr(
+        "array_max(transform(runs, x -> struct(x.length as length, -x.start as start, -x.period as period)))"))
+    return found.selectExpr(
+        "doc_id", "cast(size(runs) as long) n_runs", "-longest.start start", "longest.length length",
+        "-longest.period period", "1000 * longest.length div -longest.period exponent_milli",
+        r"sha2(array_join(transform(runs, x -> concat(x.start, ',', x.length, ',', x.period, '\n')), ''), 256) runs_sha256",
+        "sha2(text, 256) collapsed_sha256")
