@@ -21,8 +21,8 @@ def every_run(words, least_length=6, least_periods=4):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             run = words[start:end + period]
-            smaller = any(run[:-p] == run[p:] for p in range(1, period))
-            if end > start and len(run) >= max(least_length, least_periods * period) and not smaller:
+            if (end > start and len(run) >= max(least_length, least_periods * period)
+                    and not any(run[:-p] == run[p:] for p in range(1, period))):
                 found.append((start, len(run), period))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
