@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spinlog.functions import text as X
 from spinlog.operators.ranking import top_k
 from spinlog.session import materialize as materialize_df
-from spinlog.sources.catalog import Catalog
+from spinlog.sources.catalog import ALBUM_SCHEMA, ARTIST_SCHEMA, PLAY_SCHEMA, TRACK_SCHEMA, Catalog
 
 NATURAL_KEY = ["track_name", "album_name", "artist_name", "track_number"]
 
@@ -47,19 +47,20 @@ def surrogate_id(table: str, *key: Column, attempt: int = 0) -> Column:
 def assign_ids(new_rows: DataFrame, table: str, key: list[str], id_col: str, stored_ids: DataFrame) -> DataFrame:
     """Give ``new_rows`` ids that collide neither with ``stored_ids`` (an ``id_col`` column) nor each other.
 
-    Ids are hashes of the natural key, so the same input always gets the same id. New rows and stored
-    ids are shuffled together by id once; a new row whose first hash is shared is re-hashed with a
-    second seed. A second collision of 63-bit hashes is vanishingly rare, and the unique-key check that
-    guards every publish would still catch it. The input is referenced once, so plans stay linear.
+    Ids are hashes of the natural key, so the same input always gets the same id. Stored ids are only probed with
+    the new ones: they are never sorted or grouped, and a few new ids are sent to where the stored ones lie. A new
+    row whose first hash is taken is re-hashed with a second seed. A second collision of 63-bit hashes is vanishingly
+    rare, and the unique-key check that guards every publish would still catch it. The new rows are written first,
+    as they are read twice.
     """
     keys = [F.col(k) for k in key]
-    first = new_rows.withColumn(id_col, surrogate_id(table, *keys)).withColumn("_new", F.lit(True))
-    marked = first.unionByName(stored_ids.select(id_col).withColumn("_new", F.lit(False)), allowMissingColumns=True)
-    holders = F.count(F.lit(1)).over(Window.partitionBy(id_col))
-    return (marked.withColumn("_holders", holders).where(F.col("_new"))
-            .withColumn(id_col, F.when(F.col("_holders") > 1, surrogate_id(table, *keys, attempt=1))
-                        .otherwise(F.col(id_col)))
-            .drop("_new", "_holders"))
+    first = materialize_df(new_rows.withColumn(id_col, surrogate_id(table, *keys)), "new_rows")
+    ids = first.select(id_col)
+    taken = (stored_ids.select(id_col).join(ids, id_col, "left_semi")
+             .unionByName(ids.groupBy(id_col).count().where("count > 1").select(id_col)).distinct())
+    return (first.join(taken.withColumn("_taken", F.lit(True)), id_col, "left")
+            .withColumn(id_col, F.when(F.col("_taken"), surrogate_id(table, *keys, attempt=1)).otherwise(F.col(id_col)))
+            .drop("_taken"))
 
 
 def named_albums(catalog: Catalog) -> DataFrame:
@@ -125,8 +126,9 @@ def _best_first() -> list:
 def match_tracks(catalog: Catalog, staged: DataFrame) -> DataFrame:
     """Each staged row's stored track: by persistent id, else by natural key, else none.
 
-    A stored track left unmatched by id goes to the staged row with its natural key that has the most
-    plays (then the smaller persistent id); a null in the key never matches.
+    No stored track is matched twice. Stored tracks can share a natural key, as it names albums and artists but does
+    not identify them. Those left unmatched by id are numbered by id, the staged rows of the key by plays (then the
+    smaller persistent id), and equal numbers match. A null in the key never matches.
     """
     rows = staged_tracks(staged)
     stored = named_tracks(catalog).select("library_id", "track_id", "itunes_id", *NATURAL_KEY)
@@ -134,13 +136,13 @@ def match_tracks(catalog: Catalog, staged: DataFrame) -> DataFrame:
              .join(stored.select("library_id", F.col("itunes_id").alias("persistent_id"), "track_id"),
                    ["library_id", "persistent_id"])
              .withColumn("match", F.lit("id")))
-    rest = rows.join(by_id, ["library_id", "persistent_id"], "left_anti")
+    key = ["library_id", *NATURAL_KEY]
     free = stored.join(by_id.select("library_id", "track_id"), ["library_id", "track_id"], "left_anti")
-    cond = [rest[k] == free[k] for k in ["library_id", *NATURAL_KEY]]
-    natural = (rest.select("library_id", "persistent_id", "play_count", *NATURAL_KEY).alias("r")
-               .join(free.select("library_id", "track_id", *NATURAL_KEY).alias("f"), cond)
-               .select(F.col("r.library_id").alias("library_id"), "persistent_id", "play_count", "track_id"))
-    natural = (top_k(natural, ["library_id", "track_id"], _best_first(), 1, "_pick")
+    # A library's key is repeated within one snapshot at most, so these groups stay small.
+    free = free.withColumn("_pick", F.row_number().over(Window.partitionBy(*key).orderBy("track_id")))
+    rest = (rows.join(by_id, ["library_id", "persistent_id"], "left_anti")
+            .withColumn("_pick", F.row_number().over(Window.partitionBy(*key).orderBy(*_best_first()))))
+    natural = (rest.join(free.select(*key, "_pick", "track_id"), [*key, "_pick"])
                .select("library_id", "persistent_id", "track_id", F.lit("natural").alias("match")))
     matched = by_id.select("library_id", "persistent_id", "track_id", "match").unionByName(natural)
     return (rows.select("library_id", "persistent_id")
@@ -192,11 +194,9 @@ def _all_not_null(cols: list[str]) -> Column:
     return cond
 
 
-def insert_tracks(updated: DataFrame, staged: DataFrame, albums: DataFrame, stored_track_ids: DataFrame,
-                  compat: bool = False) -> DataFrame:
-    """New track rows in the track schema, with collision-free ids."""
-    fresh = insert_candidates(updated, staged, albums, compat)
-    fresh = fresh.join(album_years(albums).select("library_id", "album_name", "artist_name", "album_id", "artist_id"),
+def insert_tracks(candidates: DataFrame, albums: DataFrame, stored_track_ids: DataFrame) -> DataFrame:
+    """The result of ``insert_candidates`` as rows in the track schema, with collision-free ids."""
+    fresh = candidates.join(album_years(albums).select("library_id", "album_name", "artist_name", "album_id", "artist_id"),
                        ["library_id", "album_name", "artist_name"])
     fresh = fresh.withColumnRenamed("persistent_id", "itunes_id")
     return assign_ids(fresh, "track", ["library_id", "itunes_id"], "track_id", stored_track_ids)
@@ -211,10 +211,14 @@ def new_plays(tracks: DataFrame, play: DataFrame, compat: bool = False) -> DataF
     candidates = tracks.where(F.col("last_played").isNotNull()).select(
         "library_id", "track_id", "itunes_id", F.col("last_played").alias("played_at"))
     if compat:
-        known = play.select("library_id", "played_at").distinct()
-        return candidates.join(known, ["library_id", "played_at"], "left_anti")
-    known = play.where(F.col("track_id").isNotNull()).select("track_id", "played_at")
-    return candidates.join(known, ["track_id", "played_at"], "left_anti")
+        return _unseen(candidates, play, ["library_id", "played_at"])
+    return _unseen(candidates, play, ["track_id", "played_at"])
+
+
+def _unseen(candidates: DataFrame, play: DataFrame, key: list[str]) -> DataFrame:
+    """Candidates whose key no play has. Plays are probed with the candidates' keys and only those found move on."""
+    known = play.select(*key).join(candidates.select(*key), key, "left_semi").distinct()
+    return candidates.join(known, key, "left_anti")
 
 
 def late_plays(catalog: Catalog, staged: DataFrame, compat: bool = False) -> DataFrame:
@@ -226,8 +230,10 @@ def late_plays(catalog: Catalog, staged: DataFrame, compat: bool = False) -> Dat
     stored = named_tracks(catalog).select("library_id", "track_id", "itunes_id", *NATURAL_KEY)
     ids = stored.select("library_id", F.col("itunes_id").alias("persistent_id"), "track_id")
     by_id = rows.join(ids, ["library_id", "persistent_id"])
+    # Of stored tracks that share a key, the one with the smallest id is meant.
+    keyed = stored.groupBy("library_id", *NATURAL_KEY).agg(F.min("track_id").alias("track_id"))
     by_key = (rows.join(ids, ["library_id", "persistent_id"], "left_anti")
-              .join(stored.drop("itunes_id"), ["library_id", *NATURAL_KEY]))
+              .join(keyed, ["library_id", *NATURAL_KEY]))
     seen = by_id.select("library_id", "track_id", "last_played").union(by_key.select("library_id", "track_id", "last_played"))
     fresh = new_plays(seen.distinct().withColumn("itunes_id", F.lit(None).cast("string")), catalog.play, compat)
     return (assign_ids(fresh, "play", ["library_id", "track_id", "played_at"], "play_id", catalog.play)
@@ -236,9 +242,8 @@ def late_plays(catalog: Catalog, staged: DataFrame, compat: bool = False) -> Dat
 
 # -- whole merge ---------------------------------------------------------------------------------------
 
-def tracks_with_ids(updated: DataFrame, catalog: Catalog, albums: DataFrame, staged: DataFrame,
-                    matches: DataFrame) -> DataFrame:
-    """Updated tracks in the track schema: matched tracks point at their staged album and artist."""
+def tracks_with_ids(updated: DataFrame, catalog: Catalog, albums: DataFrame, matches: DataFrame) -> DataFrame:
+    """Updated tracks in the track schema, and ``is_changed``: matched ones point at their staged album and artist."""
     matched_ids = matches.where(F.col("track_id").isNotNull()).select("track_id", F.lit(True).alias("_matched"))
     resolved = album_years(albums).select("library_id", "album_name", "artist_name",
                                           F.col("album_id").alias("_album_id"), F.col("artist_id").alias("_artist_id"))
@@ -250,15 +255,17 @@ def tracks_with_ids(updated: DataFrame, catalog: Catalog, albums: DataFrame, sta
         "track_id", "library_id", "track_name", "length",
         F.when(F.col("_matched"), F.col("_album_id")).otherwise(F.col("album_id")).alias("album_id"),
         F.when(F.col("_matched"), F.col("_artist_id")).otherwise(F.col("artist_id")).alias("artist_id"),
-        "play_count", "last_played", "date_added", "track_number", "bpm", "loved", "itunes_id")
+        "play_count", "last_played", "date_added", "track_number", "bpm", "loved", "itunes_id",
+        F.coalesce("_matched", F.lit(False)).alias("is_changed"))
 
 
 class MergeResult:
-    """The merged catalog plus the pieces each step produced."""
+    """The merged catalog, the rows of it that are new or were overwritten, and the pieces each step produced."""
 
-    def __init__(self, catalog: Catalog, artists: DataFrame, albums: DataFrame, matches: DataFrame,
+    def __init__(self, catalog: Catalog, changed: Catalog, artists: DataFrame, albums: DataFrame, matches: DataFrame,
                  updated: DataFrame, inserted: DataFrame, plays: DataFrame):
         self.catalog = catalog
+        self.changed = changed
         self.artists = artists
         self.albums = albums
         self.matches = matches
@@ -273,10 +280,8 @@ def merge_snapshot(catalog: Catalog, staged: DataFrame, compat: bool = False,
 
     With ``materialize`` each step's output is checkpointed before the next step reads it: every step
     then plans against a short lineage and no step is recomputed by later ones (the checkpoints live in
-    the session's checkpoint folder). Without it the whole merge stays one lazy plan.
+    the session's checkpoint folder). Without it only new rows are written, before they get their ids.
     """
-    from spinlog.sources.catalog import ALBUM_SCHEMA, ARTIST_SCHEMA, TRACK_SCHEMA
-
     def step(df: DataFrame) -> DataFrame:
         return materialize_df(df, "merge") if materialize else df
 
@@ -286,11 +291,14 @@ def merge_snapshot(catalog: Catalog, staged: DataFrame, compat: bool = False,
     album_table = albums.select(*ALBUM_SCHEMA.names)
     matches = step(match_tracks(catalog, staged))
     updated = step(update_tracks(catalog, staged, matches))
-    inserted = step(insert_tracks(updated, staged, albums, catalog.track.select("track_id"), compat))
-    tracks = step(tracks_with_ids(updated, catalog, albums, staged, matches)
-                  .unionByName(inserted.select(*TRACK_SCHEMA.names)))
+    candidates = insert_candidates(updated, staged, albums, compat)
+    inserted = step(insert_tracks(candidates, albums, catalog.track.select("track_id")))
+    tracks = step(tracks_with_ids(updated, catalog, albums, matches)
+                  .unionByName(inserted.select(*TRACK_SCHEMA.names, F.lit(True).alias("is_changed"))))
     fresh = new_plays(tracks, catalog.play, compat)
     fresh = step(assign_ids(fresh, "play", ["library_id", "track_id", "played_at"], "play_id", catalog.play))
-    play = fresh.select("play_id", "library_id", "track_id", "played_at")
+    play = fresh.select(*PLAY_SCHEMA.names)
     merged = Catalog(artist_table, album_table, tracks.select(*TRACK_SCHEMA.names), catalog.play.unionByName(play))
-    return MergeResult(merged, artists, albums, matches, updated, inserted, fresh)
+    changed = Catalog(artists.where("is_new").select(*ARTIST_SCHEMA.names), albums.where("is_new").select(*ALBUM_SCHEMA.names),
+                      tracks.where("is_changed").select(*TRACK_SCHEMA.names), play)
+    return MergeResult(merged, changed, artists, albums, matches, updated, inserted, fresh)
