@@ -59,7 +59,10 @@ def parse_library(body: str) -> tuple[dt.datetime | None, list[tuple[int, list[d
     for key, entry in library["Tracks"].items():
         if not isinstance(entry, dict):
             raise ValueError(f"track {key!r} is not a dictionary")
-        entries.append((int(key), [{"tag": tag, "value": render_value(value)} for tag, value in entry.items()]))
+        number = int(key)
+        if not -1 << 63 <= number < 1 << 63:
+            raise ValueError(f"track key {key} does not fit a bigint")
+        entries.append((number, [{"tag": tag, "value": render_value(value)} for tag, value in entry.items()]))
     date = library.get("Date")
     return (date if isinstance(date, dt.datetime) else None), entries
 
