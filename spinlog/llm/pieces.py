@@ -60,7 +60,7 @@ class PieceCoder:
     def _segment(self, words: list[str]) -> list[bytes]:
         """The ids of each word. Plain words go to the model by the line, which is cut at the markers."""
         found = {"": np.array([self.model.piece_to_id(MARKER)], dtype="<u4").tobytes()}
-        plain = [word for word in words if word and " " not in word and MARKER not in word]
+        plain = [word for word in words if word and " " not in word]
         lines = [plain[i:i + 64] for i in range(0, len(plain), 64)]
         for line, ids in zip(lines, self.model.encode([" ".join(line) for line in lines], num_threads=1), strict=True):
             ids = np.array(ids, dtype="<u4")
@@ -69,11 +69,13 @@ class PieceCoder:
             for word, start, end in zip(line, cuts[:-1], cuts[1:], strict=True):
                 found[word] = ids[start:end]
         for word in words:
-            if " " in word or MARKER in word:
+            if " " in word:
                 found[word] = np.array(self.model.encode(word), dtype="<u4").tobytes()
         return [found[word] for word in words]
 
     def encode(self, text: str) -> list[int]:
+        if MARKER in text:  # the model takes a written marker for a space
+            return self.model.encode(text)
         return np.frombuffer(b"".join(self.table.look_up(marked_words(text))), dtype="<u4").tolist()
 
     def decode(self, ids: list[int]) -> str:

@@ -48,7 +48,7 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     assert pieces.encode_texts(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", " ", "  ", " a", "a ", "a  ", "a   b", "▁", "a▁b ▁", "\n \n", "<s> </s>"])
+@pytest.mark.parametrize("text", ["", " ", "  ", " a", "a ", "a  ", "a   b", "▁", "a▁b ▁", "▁ ", "x▁ ", "▁ Σ", "\n \n", "<s> </s>"])
 def test_spaces_and_markers(text):
     coder = pieces.PieceCoder(tokenizer_file("piece_bpe_32k.model"), table_limit=2)
     assert coder.encode(text) == coder.model.encode(text)
