@@ -135,14 +135,14 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_
                    leaf_size: int = 256) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, found exactly.
 
-    Both tables hold ``vec_id`` and integer components ``vector``; a vector whose id or components are null
+    Both tables hold ``vec_id`` and integer components ``vector``; a vector that is empty or whose id or components are null
     takes no part, and a shorter one counts as 0 beyond its end. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; fewer than ``k`` rows where there are fewer candidates. Equal scores go to
     the smaller id. Ids are taken as unique: rows that repeat one are candidates of their own. Products
     must fit in a long.
     """
     def packed(rows: DataFrame) -> tuple[DataFrame, int]:
-        usable = (rows.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
+        usable = (rows.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
                   .selectExpr("cast(vec_id as long) vec_id", "vector"))
         blocks = 1 + usable.count() // rows_per_block
         return materialize(_trees(usable, blocks, leaf_size), "cover_trees"), blocks

@@ -27,3 +27,10 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(1, [2, 3]), (2, [1])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, top_neighbours(few, few).collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]
     assert top_neighbours(few.where("false"), few.where("false")).count() == 0
+
+
+def test_empty_vectors_take_no_part(spark):
+    rows = [(i, []) for i in range(20)] + [(30, [2]), (31, [3])]
+    vectors = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, vector array<long>, block string, score int")
+    assert sorted(map(tuple, top_neighbours(vectors, vectors).collect())) == [(30, 1, 31, 6), (31, 1, 30, 6)]
+    assert top_neighbours(vectors.where("vec_id < 20"), vectors.where("vec_id < 20")).count() == 0
