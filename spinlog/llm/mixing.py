@@ -52,8 +52,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epoch
     """How much the mix takes of every document.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source), ``taken`` (words
-    taken, repeats counted) and ``epochs`` (how often the document is taken). Documents are taken whole:
-    the one that crosses its source's budget is in if that lands nearer to it. Keys hash the id and the
+    taken, repeats counted) and ``epochs``. Of the document that crosses its source's budget only the missing words
+    are taken, so each source meets its target to the word. ``epochs`` is how often the document comes where documents
+    are taken whole: then the one that crosses the budget is in if that lands nearer to it. Keys hash the id and the
     text's digest, so a rerun gives the same mix. A null text has no words and is never taken; a null
     source is a source of its own. Every input row gives one output row; other columns are ignored.
     ``rows_per_range`` bounds the rows that one range sorts, so a source of any size is split.
@@ -79,11 +80,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epoch
               .join(materialize(offsets, "mixing_offsets"),
                     F.col("source").eqNullSafe(F.col("range_source")) & (F.col("range") == F.col("range_no"))))
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    middle = F.col("offset") + F.col("within") + F.col("size") / 2
-    epochs = F.when(F.col("size") == 0, 0).otherwise(
-        whole + (middle < F.col("target") - whole * F.col("source_size")).cast("long"))
+    left = F.col("target") - whole * F.col("source_size")  # of the budget, for the last epoch
+    before = F.col("offset") + F.col("within")
+    epochs = F.when(F.col("size") == 0, 0).otherwise(whole + (before + F.col("size") / 2 < left).cast("long"))
+    taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.floor(left) - before))
     return (placed.withColumn("epochs", epochs.cast("long"))
-            .select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size")).alias("taken"),
+            .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
                     "epochs"))
 
 

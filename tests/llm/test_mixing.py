@@ -31,9 +31,9 @@ def test_mix_meets_targets(spark):
         sizes[sources[row.doc_id]] += row.size
         taken[sources[row.doc_id]] += row.taken
         targets[sources[row.doc_id]] = row.target
-        assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
+        assert 0 <= row.taken <= 3 * row.size
     assert len(got) == len(rows) and targets == pytest.approx(shares(sizes))
-    assert all(abs(taken[s] - targets[s]) <= 5 for s in sizes)
+    assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
     assert sorted(got) == sorted(mixing.mix_sources(documents(spark, rows), rows_per_range=50).collect())
 
 
@@ -43,3 +43,10 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.where("doc_id in (4, 5, 6)").count() == 0
+
+
+def test_a_large_document_is_taken_in_part(spark):
+    rows = [(1, "word " * 1000, "en", "a"), (2, "word " * 100, "en", "b"), (3, "word " * 200, "en", "b")]
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(documents(spark, rows)).collect()}
+    # Weights 1 and 2 share 1300 words: 433 of source a, and 866 of b, whose 300 come twice and a part once more.
+    assert taken[1] == 433 and taken[2] + taken[3] == 866 and taken[2] >= 200 and taken[3] >= 400
