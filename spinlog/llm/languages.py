@@ -7,7 +7,6 @@ text counts. The network is fitted on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,10 @@ from spinlog.session import ship_by_value
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +123,11 @@ def train(texts: list[bytes], labels: list[str], filters: int = 8, steps: int =
     return network
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 400, characters: int = 2048, **options) -> ByteNetwork:
-    """Train on at most ``rows_per_language`` different texts of each language, one random stretch of each.
+def fit(labelled: DataFrame, rows_per_language: int = 400, **options) -> ByteNetwork:
+    """Train on all windows of at most ``rows_per_language`` different texts of each language.
 
-    ``labelled`` has ``text`` and ``lang``; rows without either or without letters are left out. Rows and
-    stretches follow from a hash of the text, so a rerun learns the same network. Without any usable row
+    ``labelled`` has ``text`` and ``lang``; rows without either or without letters are left out. Rows
+    follow from a hash of the text, so a rerun learns the same network. Without any usable row
     every text is ``und``.
     """
     usable = (labelled.select("text", "lang").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
@@ -133,9 +135,7 @@ def fit(labelled: DataFrame, rows_per_language: int = 400, characters: int = 204
     chosen = (usable.select("lang", "text_hash").distinct()
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("text_hash")))
               .where(F.col("place") <= rows_per_language))
-    start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - characters, F.lit(1)))
-    stretch = F.substr("text", start.cast("int"), F.lit(characters))
-    sample = (usable.join(F.broadcast(chosen), ["lang", "text_hash"]).groupBy("lang", "place").agg(F.min(stretch).alias("text"))
+    sample = (usable.join(F.broadcast(chosen), ["lang", "text_hash"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
               .orderBy("lang", "place").collect())
     if not sample:
         return ByteNetwork([], [], np.zeros((0, 0)), np.zeros(0))
@@ -153,7 +153,7 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                usable = [i for i, text in enumerate(texts) if network.languages and LETTER.search(text)]
+                usable = [i for i, text in enumerate(texts) if network.languages and has_letter(text)]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if usable:
                     found = network.predict([texts[i].encode() for i in usable])
@@ -179,7 +179,7 @@ def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float =
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                usable = [bool(network.languages and LETTER.search(text or "")) for text in part.column(place).to_pylist()]
+                usable = [bool(network.languages and has_letter(text or "")) for text in part.column(place).to_pylist()]
                 part = part.filter(pa.array(usable))
                 if part.num_rows:
                     shares = network.known_share([text.encode() for text in part.column(place).to_pylist()], least_score)

@@ -22,6 +22,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     found = {r.doc_id: r for r in languages.identify(documents(spark, rows), network).collect()}
     assert np.mean([found[i].lang_pred == name for i, _, name, _ in rows]) > 0.95
     assert all(0 <= r.score <= 1 for r in found.values())
+    signs = documents(spark, [(1, "½ ² ① 12 _", None, None), (2, "½ é", None, None)])
+    assert {r.doc_id: r.lang_pred == "und" for r in languages.identify(signs, network).collect()} == {1: True, 2: False}
     odd = languages.identify(documents(spark), network).collect()
     assert len(odd) == documents(spark).count()
     assert all((r.lang_pred, r.score) == ("und", 0) for r in odd if r.doc_id in (4, 5, 6))
