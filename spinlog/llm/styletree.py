@@ -23,7 +23,7 @@ from spinlog.session import materialize, ship_by_value
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<title\b.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?(?=[a-z])[^<>]*(?:>|(?=<)|\Z)|</[^>]*>",
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +41,12 @@ BOILERPLATE_WORDS = frozenset(
 # Those that are also headings of articles, and so ids of their sections.
 HEADING_WORDS = frozenset("advertising discussion navigation notice notices promotion related replies search sharing social".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold the page, whatever a theme writes into their classes.
+ROOTS = frozenset("html body main".split())
+# Words that themes put first in an article's class to say what it has, not what it is.
+ARTICLE_TRAITS = frozenset("comments form login search share sharing sidebar social".split())
+ARTICLE_HEADING = re.compile(r"/(?:article|main)\b.*/h[1-6]\b[^/]*$")
+PATH_LIMIT = 1000  # characters, beyond which a path is known by its digest
 
 
 def style_of(tag: str, attributes: str, in_article: bool = False) -> tuple[str, float]:
@@ -55,10 +61,20 @@ def style_of(tag: str, attributes: str, in_article: bool = False) -> tuple[str,
              for word in re.split(r"[\W_]+", value) if name != "id" or tag != "section" or word not in HEADING_WORDS}
     hidden = any(name == "hidden" for name, _ in named)
     site_header = "header" in words and tag not in ("h1", "h2", "h3") and not words & {"article", "entry", "post"}
-    dropped = tag in BOILERPLATE_TAGS or hidden or site_header or bool(words & BOILERPLATE_WORDS)
+    if tag == "article":  # an advert or a reader's comment can be one, but its class may also list what surrounds it
+        words = {re.split(r"[\W_]+", name)[0] for _, value in named for name in value.split()} - ARTICLE_TRAITS
+    dropped = hidden or tag not in ROOTS and (tag in BOILERPLATE_TAGS or site_header or bool(words & BOILERPLATE_WORDS))
     return ".".join([tag, *(re.sub(r"\d+", "", value) for name, value in named if name == "class")]), float(not dropped)
 
 
+def below(path: str, style: str) -> str:
+    """The path of an element inside another; that of a deep one keeps its article and a digest of the rest."""
+    if len(path) > PATH_LIMIT:
+        root = next((f"/{x}" for x in ("article", "main") if re.search(rf"/{x}\b", path)), "")
+        path = f"{root}/{_digest(path):x}"
+    return f"{path}/{style}"
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with its style path, without parts of weight 0.
 
@@ -124,7 +140,11 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         style, weight = style_of(tag, m["attributes"], in_article)
         if tag == "header" and not in_article:
             weight = 0.0
-        stack.append((tag, f"{stack[-1][1]}/{style}", weight))
+        if hidden and tag in ("article", "main"):  # a form around an article spans the page
+            for i, (outer, path, outer_weight) in enumerate(stack):
+                if outer == "form" and not outer_weight:
+                    stack[i], hidden = (outer, path, 1.0), hidden - 1
+        stack.append((tag, below(stack[-1][1], style), weight))
         hidden += not weight
     if not hidden:
         pieces.append(page[position:])
@@ -178,8 +198,8 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     Blocks are joined by line feeds. Styles below ``least_importance`` are removed where at least
-    ``least_pages`` distinct pages of the site show them; fewer say nothing about a template. A null or
-    empty page has empty text. Every input row gives one output row; other columns are ignored.
+    ``least_pages`` distinct pages of the site show them; fewer say nothing about a template. Headings inside an
+    article stay, as articles of one kind share them. A null or empty page has empty text. Every input row gives one output row; other columns are ignored.
     """
     template = materialize(style_importance(pages).where((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
                            .groupBy(F.col("site").alias("template_site")).agg(F.collect_set("style").alias("styles")),
@@ -190,7 +210,7 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
             texts = []
             for page, styles in zip(batch.column(2), batch.column(3), strict=True):
                 blocks, removed = page_blocks(page.as_py() or ""), set(styles.as_py() or ())
-                texts.append("\n".join(text for path, text in blocks if not removed or _digest(path) not in removed))
+                texts.append("\n".join(text for path, text in blocks if not removed or _digest(path) not in removed or ARTICLE_HEADING.search(path)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])

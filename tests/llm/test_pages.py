@@ -2,6 +2,7 @@
 
 import hashlib
 import tempfile
+import time
 
 import pytest
 
@@ -67,3 +68,29 @@ def test_repeated_styles_are_template_and_copies_are_not(spark):
     assert all(got[i].text == "one story, many copies" for i in range(100, 120))
     assert (got[200].text, got[201].text, got[201].n_chars, got[None].text) == ("", "alone", 5, "")
     assert styletree.extract_text(pages(spark, [])).count() == 0
+
+
+ARTICLE = "<article class='post share-buttons-on'><h1>Title</h1><p>One <b>two</b> three.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='single-post sidebar-right'><nav>Menu</nav>{ARTICLE}</body>",
+    f"<body class='has-sidebar no-comments'>{ARTICLE}<article class='comment' id='comment-3'>Nice</article></body>",
+    f"<body><form id='page'><div class='menu'>Menu</div>{ARTICLE}</form></body>",
+])
+def test_classes_around_an_article_do_not_remove_it(page):
+    assert [text for _, text in styletree.page_blocks(page)] == ["Title", "One two three."]
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<body><p>Ad of the site</p><article><h2>Ingredients</h2><p>Salt {0}</p><h2>Method</h2><p>Boil {0}</p></article></body>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(i)) for i in range(20)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in styletree.extract_text(pages).collect()}
+    assert texts == {i: f"Ingredients\nSalt {i}\nMethod\nBoil {i}" for i in range(20)}
+
+
+@pytest.mark.parametrize("part, blocks", [("<a ", 0), ("<a \"", 0), ("</x ", 0), ("<div>x", 160_000)])
+def test_broken_pages_take_time_in_proportion(part, blocks):
+    start = time.process_time()
+    assert len(styletree.page_blocks(part * 160_000)) == blocks
+    assert time.process_time() - start < 30
