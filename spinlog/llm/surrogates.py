@@ -48,14 +48,14 @@ NAME_STARTS = FEMALE | MALE | {*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES}
 NO_NAMES = frozenset("the and or of in on at to for from with by as is was he she it they we you this that der die das und ist im am "
                      "le la les el los las et est de du des en un una une ein eine es il в и на не он она это".split())
 DIGIT = re.compile("[0-9]")
-EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])")
+EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}(?![\w-])")
 # Runs of digit groups, and where in them a number can start.
 NUMBER = re.compile(r"(?<!\w)(?<!\d\.)(?:[+(]?\d(?:[ ().-]{0,2}\d){6,}|\d{1,3}(?:\.\d{1,3}){3})(?!\w)")
 GROUP = re.compile(r"(?<=[ (-])[+(]?\d")
 IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?!\w|:\w)")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ACCESS_KEY = re.compile(r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b")
-CREDENTIAL = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']{0,256}\d)([^\s\"',;]{8,256})")
+CREDENTIAL = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*\d)([^\s\"',;]{8,})")
 # Forms of digit groups; anything else that NUMBER finds, and cards that fail the Luhn test, are left alone.
 NUMBER_KINDS = (
     ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")),
