@@ -19,6 +19,7 @@ from spinlog.llm.wordids import TextEncoder
 from spinlog.session import materialize, ship_by_value
 
 BUCKETS, DIMENSIONS, BITS = 256, 4, 15
+PART = 4096  # ids that one row carries at most, so that ranges of equal rows hold about equal numbers of ids
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -60,21 +61,26 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _encoded(docs: DataFrame, tokenizer: bytes, end: int) -> DataFrame:
-    """Each row's ids and place on the curve; ``row`` tells rows of equal id and key apart."""
+    """Each row's ids in parts, and its place on the curve; ``row`` tells rows of equal id and place apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = TextEncoder(tokenizer), TaskContext.get().partitionId() << 33
         for batch in batches:
             ids = encoder.encode(batch.column(1), end)
             stops = np.frombuffer(ids.buffers()[1], dtype=np.int64)[:len(ids) + 1] // encoder.id_type.itemsize
             flat = np.frombuffer(ids.buffers()[2], dtype=encoder.id_type, count=stops[-1])
-            rows = pa.array(np.arange(row, row + len(ids)))
+            lengths = np.diff(stops)
+            parts = -(-lengths // PART)
+            text = np.repeat(np.arange(len(ids)), parts)
+            start = (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)) * PART
+            cuts = pa.py_buffer(np.append(stops[text] + start, stops[-1]) * encoder.id_type.itemsize)
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(text), [None, cuts, ids.buffers()[2]])
+            columns = {"doc_id": batch.column(0).take(pa.array(text)), "row": row + text, "place": curve_keys(flat, lengths)[text],
+                       "doc_tokens": lengths[text], "start": start, "ids": pieces.cast(pa.binary())}
             row += len(ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), rows, pa.array(curve_keys(flat, np.diff(stops))), pa.array(np.diff(stops)),
-                 ids.cast(pa.binary())], ["doc_id", "row", "place", "tokens", "ids"])
+            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "doc_id long, row long, place long, tokens long, ids binary")
+        run, "doc_id long, row long, place long, doc_tokens long, start long, ids binary")
 
 
 class Packer:
@@ -89,7 +95,9 @@ class Packer:
         """Pieces laid end to end and cut at ``bounds``, the rising ends of sequences, of which the last ends all."""
         documents, missing, doc_tokens, starts, lengths = pieces
         ends = np.cumsum(lengths)
-        begins = np.union1d(ends - lengths, bounds[:-1])
+        fresh = starts == 0  # other pieces continue the one before
+        fresh[0] = True
+        begins = np.union1d((ends - lengths)[fresh], bounds[:-1])
         piece, sequence = np.searchsorted(ends, begins, side="right"), np.searchsorted(bounds, begins, side="right")
         data = pa.py_buffer(np.ascontiguousarray(ids, dtype="<u4"))
         stops = pa.py_buffer((np.append(begins, ends[-1]) * 4).astype(np.int32))
@@ -105,10 +113,11 @@ class Packer:
         self.sequence += len(bounds)
         return pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
-    def add(self, documents: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The pieces of all sequences that these documents fill."""
+    def add(self, documents: pa.Array, doc_tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+            ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The pieces of all sequences that these parts of documents fill."""
         missing = documents.is_null().to_numpy(zero_copy_only=False)
-        pieces = np.hstack([self.open, [documents.fill_null(0).to_numpy(), missing, lengths, np.zeros_like(lengths), lengths]])
+        pieces = np.hstack([self.open, [documents.fill_null(0).to_numpy(), missing, doc_tokens, starts, lengths]])
         ids = np.concatenate([self.open_ids, ids])
         full = len(ids) // self.size * self.size
         taken = np.clip(full - (np.cumsum(pieces[4]) - pieces[4]), 0, pieces[4])  # of each piece, by full sequences
@@ -141,22 +150,22 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, end: int, size: int = 2048
     """
     id_type = TextEncoder(tokenizer).id_type
     encoded = materialize(_encoded(docs, tokenizer, end), "packing_ids")
-    total = encoded.agg(F.sum("tokens")).first()[0] or 0
+    total = encoded.where("start = 0").agg(F.sum("doc_tokens")).first()[0] or 0
     ranges = max(1 + total // tokens_per_range,
                  int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            ids = batch.column(1).cast(pa.large_binary())
+            ids = batch.column(3).cast(pa.large_binary())
             stops = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset:ids.offset + len(ids) + 1] // id_type.itemsize
             flat = np.frombuffer(ids.buffers()[2] or b"", dtype=id_type)[stops[0]:stops[-1]]
-            yield from packer.add(batch.column(0), np.diff(stops), flat)
+            yield from packer.add(batch.column(0), batch.column(1).to_numpy(), batch.column(2).to_numpy(), np.diff(stops), flat)
         yield from packer.finish()
 
-    order = ["place", "doc_id", "row"]
+    order = ["place", "doc_id", "row", "start"]
     return (encoded.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-            .select("doc_id", "ids").mapInArrow(run, PIECES))
+            .select("doc_id", "doc_tokens", "start", "ids").mapInArrow(run, PIECES))
 
 
 ship_by_value(__name__)
