@@ -59,6 +59,10 @@ class JoinOptions:
         return compared + 1
 
 
+def ngram_digest(ngrams: bytes) -> bytes:
+    return hashlib.blake2b(ngrams, digest_size=16).digest()
+
+
 def _classes(docs: DataFrame, options: JoinOptions) -> DataFrame:
     """``doc_id`` with a digest of its n-gram set and its MinHash signature, for texts that have words."""
     factors = options.factors()
@@ -68,8 +72,7 @@ def _classes(docs: DataFrame, options: JoinOptions) -> DataFrame:
             shingles, places = shingle_hashes(part.column(1), options.words)
             rows, signed = signatures(shingles, places, factors)
             cuts = np.flatnonzero(np.diff(places, prepend=-1))[1:]
-            digests = [hashlib.blake2b(np.unique(x).tobytes(), digest_size=16).digest()
-                       for x in np.split(shingles, cuts)] if len(rows) else []
+            digests = [ngram_digest(np.unique(x).tobytes()) for x in np.split(shingles, cuts)] if len(rows) else []
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(digests, pa.binary()),
                  pa.array([x.tobytes() for x in signed], pa.binary())], ["doc_id", "ngrams", "signature"])
@@ -225,20 +228,25 @@ def _links(cells: DataFrame, options: JoinOptions) -> DataFrame:
 
 
 def _ngram_sets(docs: DataFrame, wanted: DataFrame, options: JoinOptions) -> DataFrame:
-    """The sorted n-gram hashes of the texts whose id is in ``wanted`` (column ``class_id``).
+    """One set of sorted n-gram hashes per class of ``wanted`` (``class_id``, ``ngrams`` and a member, ``first_id``).
 
+    An id can come with several texts and a text several times, so each text is held against the digest of its class.
     ``wanted`` grows with the corpus, so it is joined by sorting at every size and never broadcast.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in small_parts(batches, 1):
-            shingles, places = shingle_hashes(part.column(1), options.words)
+        for part in small_parts(batches, 2):
+            shingles, places = shingle_hashes(part.column(2), options.words)
             sets = [np.unique(x).tobytes() for x in np.split(shingles, np.flatnonzero(np.diff(places)) + 1)]
             rows = places[np.flatnonzero(np.diff(places, prepend=-1))]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(sets[:len(rows)], pa.binary())],
-                                             ["class_id", "ngram_set"])
+            digests = part.column(1).take(pa.array(rows)).to_pylist()
+            own = [i for i, digest in enumerate(digests) if ngram_digest(sets[i]) == digest]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows[own])),
+                                              pa.array([sets[i] for i in own], pa.binary())], ["class_id", "ngram_set"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(wanted.hint("merge"), "class_id", "left_semi")
-    return texts.mapInArrow(run, "class_id long, ngram_set binary")
+    texts = (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted.hint("merge"), "first_id")
+             .select("class_id", "ngrams", "text"))
+    return (texts.mapInArrow(run, "class_id long, ngram_set binary")
+            .groupBy("class_id").agg(F.first("ngram_set").alias("ngram_set")))
 
 
 def similar_documents(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
@@ -246,27 +254,34 @@ def similar_documents(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
 
     Returns ``doc_id``; ``copy_id``, the smallest id with the same set of n-grams; ``n_links``, how many other
     such sets reach the threshold with this one; and ``group_id``, the smallest id that links lead to. A text
-    that is null or has no words is alone. Rows that repeat an id come back once; rows without an id are
+    that is null or has no words is alone. Rows that repeat an id come back once; an id with several texts gets
+    the largest of their values, so that every group keeps the id it is named after. Rows without an id are
     left out, since links could not name them. Other columns are ignored.
     """
     signed = materialize(_classes(docs, options), "ngram_signatures")
-    classes = materialize(signed.groupBy("ngrams", "signature").agg(F.min("doc_id").alias("class_id")), "ngram_classes")
+    classes = materialize(signed.groupBy("ngrams", "signature").agg(F.min("doc_id").alias("first_id"))
+                          .withColumn("class_id", F.monotonically_increasing_id()), "ngram_classes")
     cells = (_cells(_buckets(classes, options), options).join(classes.select("class_id", "signature"), "class_id")
              .select("cell", "band", "class_id", "own", "crossing", "signature"))
     likely = materialize(_promising(cells.repartition("cell").sortWithinPartitions("cell"), options), "likely_links")
-    sets = _ngram_sets(docs, likely.select("class_id").distinct(), options)
-    likely = likely.join(sets, "class_id").select("cell", "band", "class_id", "own", "crossing", "signature", "ngram_set")
+    wanted = classes.select("class_id", "ngrams", "first_id").join(likely.select("class_id"), "class_id", "left_semi")
+    likely = (likely.join(_ngram_sets(docs, wanted, options), "class_id")
+              .select("cell", "band", "class_id", "own", "crossing", "signature", "ngram_set"))
     found = materialize(_links(likely.repartition("cell").sortWithinPartitions("cell"), options), "verified_links")
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("partner").alias("b")))
-    links = (found.groupBy("class_id").agg(F.sum("links").alias("n_links"))
-             .join(groups.withColumnRenamed("node", "class_id"), "class_id"))
-    copies = (signed.select("doc_id", "ngrams").join(classes.select("ngrams", "class_id"), "ngrams")
+    links = materialize(found.groupBy("class_id").agg(F.sum("links").alias("n_links"))
+                        .join(groups.withColumnRenamed("node", "class_id"), "class_id")
+                        .join(classes.select("class_id", "first_id"), "class_id"), "linked_classes")
+    names = links.groupBy("component").agg(F.min("first_id").alias("group_id"))
+    links = links.join(names, "component").select("class_id", "n_links", "group_id")
+    copies = (signed.select("doc_id", "ngrams").join(classes.select("ngrams", "class_id", "first_id"), "ngrams")
               .join(links, "class_id", "left").groupBy("doc_id")
-              .agg(F.min("class_id").alias("copy_id"), F.max("n_links").alias("n_links"), F.min("component").alias("component")))
+              .agg(F.max("first_id").alias("copy_id"), F.max("n_links").alias("n_links"),
+                   F.max(F.coalesce("group_id", "first_id")).alias("group_id")))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
             .join(copies, "doc_id", "left")
             .select("doc_id", F.coalesce("copy_id", "doc_id").alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "copy_id", "doc_id").alias("group_id")))
+                    F.coalesce("group_id", "doc_id").alias("group_id")))
 
 
 def drop_similar(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:

@@ -80,6 +80,17 @@ def test_similar_odd_rows(spark):
     assert ngramjoin.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_repeated_rows_and_ids_add_no_links(spark):
+    near, other = STORY.replace("quick0", "slow0"), " ".join(STORY.split()[::-1])
+    rows = [(1, STORY, "en", "web")] * 3 + [(2, near, "en", "web"), (3, other, "en", "web"), (3, STORY + " end", "en", "web"),
+                                            (4, other + " end", "en", "web")]
+    got = {r.doc_id: (r.copy_id, r.n_links, r.group_id) for r in ngramjoin.similar_documents(documents(spark, rows)).collect()}
+    # Document 3 has two texts: one is like 1 and 2, the other like 4. It stays, since its second group is named after it.
+    assert got == {1: (1, 2, 1), 2: (2, 2, 1), 3: (3, 2, 3), 4: (4, 1, 3)}
+    kept = ngramjoin.drop_similar(documents(spark, rows))
+    assert Counter(r.doc_id for r in kept.collect()) == {1: 3, 3: 2}
+
+
 def test_posterior_limits_grow_with_the_values_compared():
     options = ngramjoin.JoinOptions()
     limits = [options.least_matches(n) / n for n in (32, 64, 96, 128)]
