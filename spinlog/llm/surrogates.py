@@ -37,10 +37,16 @@ OTHER_TITLES = ("Dr.", "Prof.", "Professor")
 CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-я]['’]?[^\W\d_]+(?:-[^\W\d_]+)?"
 LETTERS = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 COMPOUND = re.compile(r"(?<!\w)[^\W\d_]+(?:['’-][^\W\d_]+)+(?!\w)")
+STREET = r"(?:Street|St\.|Avenue|Ave\.|Road|Rd\.|Lane|Ln\.|Drive|Boulevard|Blvd\.|Court|Square|Terrace|Crescent)"
 PERSON = re.compile(
     r"\b(?:(?P<title>" + "|".join(map(re.escape, (*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES))) + r")[  ]+"
     r"(?P<names>" + CAPITALISED + r"(?:[  ]" + CAPITALISED + r")?)"
-    r"|(?P<given>" + "|".join(sorted(FEMALE | MALE)) + r")[  ](?P<family>" + CAPITALISED + r"))(?!\w)")
+    r"|(?P<given>" + "|".join(sorted(FEMALE | MALE)) + r")[  ](?P<family>" + CAPITALISED + r"))(?!\w|[  ]" + STREET + ")")
+# Phrases that a person's full name follows, whatever the name.
+INTRODUCED = re.compile(
+    r"(?:\b(?:[Mm]y name is|[Ss]igned by|(?:[Nn]ame|[Cc]ontact|[Aa]ttn|[Pp]atient|[Cc]ustomer|[Ee]mployee|[Tt]enant):)[  ]{1,3}"
+    r"|\b(?:[Rr]egards|[Ss]incerely|[Mm]it freundlichen Grüßen|[Cc]ordialement|[Ss]aludos),?\s{1,4})"
+    r"(?P<names>" + CAPITALISED + "[  ]" + CAPITALISED + r")(?!\w)")
 # A capitalised word or title before another capitalised word: only such places can hold a person.
 BEFORE_NAME = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ](?:[^\s.,;:!?]*|[a-z]{1,4}\.)|г-н|г-жа)[  ]+(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
 NAME_STARTS = FEMALE | MALE | {*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES}
@@ -54,8 +60,17 @@ NUMBER = re.compile(r"(?<!\w)(?<!\d\.)(?:[+(]?\d(?:[ ().-]{0,2}\d){6,}|\d{1,3}(?
 GROUP = re.compile(r"(?<=[ (-])[+(]?\d")
 IPV6 = re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?!\w|:\w)")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-ACCESS_KEY = re.compile(r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b")
+# Keys that providers mark by a prefix, and signed tokens of three parts.
+ACCESS_KEY = re.compile(
+    r"(?<![\w-])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|github_pat_\w{40,}|AIza[\w-]{35}|xox[abprs]-[\w-]{20,}"
+    r"|[sr]k_live_[0-9A-Za-z]{16,}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})(?![\w-])")
+KEY_PREFIX = re.compile(r"gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_live_|.{4}")
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----([^-]+)")
 CREDENTIAL = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*\d)([^\s\"',;]{8,})")
+# Without a digit a value is only taken for a secret between quotes.
+PASSPHRASE = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}([\"'])([^\s\"'\d]{8,})\1")
+ADDRESS = re.compile(r"\b\d{1,5}[a-zA-Z]?[  ](?:" + CAPITALISED + "[  ]){1,3}" + STREET + r"(?!\w)"
+                     r"|\b[A-ZÄÖÜ][a-zäöüß]+(?:straße|strasse|weg|platz|allee|gasse)[  ]\d{1,4}[a-z]?\b")
 # Forms of digit groups; anything else that NUMBER finds, and cards that fail the Luhn test, are left alone.
 NUMBER_KINDS = (
     ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")),
@@ -82,7 +97,7 @@ class Mention:
 
 def _names(match: re.Match) -> Iterator[Mention]:
     """The given and family names of a person, each a value of its own: "Mr. Smith" is John Smith's too."""
-    title, given = match["title"], match["given"]
+    title, given = (match.groupdict().get(x) for x in ("title", "given"))
     words = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\s ]+", match["names"] or f"{given} {match['family']}")]
     base = match.start("names") if match["names"] else match.start("given")
     first = words[0][2] if len(words) > 1 else None
@@ -108,16 +123,20 @@ def find_mentions(text: str) -> list[Mention]:
     found: list[Mention] = []
     if "@" in text:
         found += [Mention(m.start(), m.end(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
-    if "AKIA" in text or "ASIA" in text:
-        found += [Mention(m.start(), m.end(), "access-key", m[0]) for m in ACCESS_KEY.finditer(text)]
+    found += [Mention(m.start(), m.end(), "access-key", m[0]) for m in ACCESS_KEY.finditer(text)]
+    found += [Mention(m.start(2), m.end(2), "credential", m[2]) for m in PASSPHRASE.finditer(text)]
+    found += [Mention(m.start(1), m.end(1), "credential", m[1]) for m in PRIVATE_KEY.finditer(text)]
     if DIGIT.search(text):
         found += [Mention(m.start(1), m.end(1), "credential", m[1]) for m in CREDENTIAL.finditer(text)]
+        found += [Mention(m.start(), m.end(), "address", m[0].replace("\u00a0", " ")) for m in ADDRESS.finditer(text)]
         found += _ipv6(text)
         found += [Mention(m.start(), m.end(), "iban", m[0].replace(" ", "")) for m in IBAN.finditer(text)]
         for m in NUMBER.finditer(text):
             found += _numbers(text, m.start(), m.end())
-    if not NAME_STARTS.isdisjoint(BEFORE_NAME.findall(text)):
-        for m in PERSON.finditer(text):
+    people = [*PERSON.finditer(text)] if not NAME_STARTS.isdisjoint(BEFORE_NAME.findall(text)) else []
+    people += INTRODUCED.finditer(text)
+    if people:
+        for m in people:
             found += _names(m)
         found += _bare_names(text, [x for x in found if x.kind.startswith(("given", "family"))])
     out: list[Mention] = []
@@ -215,7 +234,15 @@ class Surrogates:
             digits = value[0] + self._same_form(value[1:-1], random)
             return digits + check_digit(digits)
         if kind == "access-key":
-            return value[:4] + self._same_form(value[4:], random)
+            prefix = KEY_PREFIX.match(value)[0]
+            return prefix + self._same_form(value[len(prefix):], random)
+        if kind == "address":
+            # House numbers keep their form; the street gets a new name and keeps its type.
+            name = "".join(CONSONANTS["latin"][next(random) % 15] + VOWELS["latin"][next(random) % 5] for _ in range(4 + attempt))
+            first, *_, last = value.split(" ")
+            if first[0].isdigit():
+                return f"{self._same_form(first, random)} {name.capitalize()} {last}"
+            return f"{name.capitalize()}{re.search('(?:straße|strasse|weg|platz|allee|gasse)$', first)[0]} {self._same_form(last, random)}"
         if kind == "iban":
             return value[:2] + self._same_form(value[2:], random)
         if kind.startswith(("given", "family")):
