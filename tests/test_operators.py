@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import plistlib
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from spinlog.operators import identity, merge, ranking, sketches
@@ -60,6 +62,21 @@ def test_library_scan_and_quarantine(spark):
     assert bad == ["b.xml", "c.xml"]
 
 
+def test_a_library_is_read_in_parts():
+    tracks = "".join(f"<key>{i % 7}</key><dict><key>Name</key><string>é{i}</string></dict>" for i in range(10))
+    xml = GOOD_XML.replace("\t\t<key>10</key>", tracks + "<key>10</key>")
+    whole = {int(k): [{"tag": t, "value": L.render_value(v)} for t, v in entry.items()]
+             for k, entry in plistlib.loads(xml.encode())["Tracks"].items()}
+    for size in (1, 3, 100):
+        parts = [*L.parse_library(xml, size)[1]]
+        assert max(map(len, parts)) <= size and sorted(x for part in parts for x in part) == sorted(whole.items())
+    for broken in (xml[:-20], xml.replace("<key>11</key>", ""), xml.replace("<key>11</key>", "<key>x</key>"), "", "<plist><dict/></plist>"):
+        with pytest.raises(ValueError):
+            L.parse_library(broken, 3)
+    assert [*L.parse_library("<plist><dict><key>Tracks</key><dict/></dict></plist>")[1]] == []
+    assert [*L.parse_library("<dict><key>Tracks</key><dict><key>1</key><dict/></dict></dict>")[1]] == [[(1, [])]]
+
+
 def test_identity_chains_follow_id_changes(spark):
     base = dt.datetime(2019, 8, 1)
     snaps = [
