@@ -48,7 +48,7 @@ INTRODUCED = re.compile(
     r"|\b(?:[Rr]egards|[Ss]incerely|[Mm]it freundlichen Grüßen|[Cc]ordialement|[Ss]aludos),?\s{1,4})"
     r"(?P<names>" + CAPITALISED + "[  ]" + CAPITALISED + r")(?!\w)")
 # A capitalised word or title before another capitalised word: only such places can hold a person.
-BEFORE_NAME = re.compile(r"([A-ZÀ-ÖØ-ÞА-ЯЁ](?:[^\s.,;:!?]*|[a-z]{1,4}\.)|г-н|г-жа)[  ]+(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
+BEFORE_NAME = re.compile(r"(?<!\w)([A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]*\.?|г-н|г-жа)[  ]+(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])")
 NAME_STARTS = FEMALE | MALE | {*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES}
 # Words that follow a name in headings ("Mary The Queen") but are no names where they stand alone.
 NO_NAMES = frozenset("the and or of in on at to for from with by as is was he she it they we you this that der die das und ist im am "
