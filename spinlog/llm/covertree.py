@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,11 @@ class CoverTree:
     """Points in subtree order, and per node its centre, covering radius, span of points and children.
 
     A node's children are ``shrink`` times narrower than the node; their centres lie further apart than
-    that from each other, and every point belongs to the first centre that covers it.
+    that from each other, and every point belongs to the first centre that covers it. Points that lie too far apart
+    to share a centre are packed into leaves of ``leaf_size``, so that no tree falls into leaves of single points.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int, shrink: float = 1.3):
+    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int, shrink: float = 1.3, patience: int = 16):
         self.center, self.radius, self.start, self.end, self.children = [], [], [], [], []
         order = np.arange(len(ids))
         values = points.astype(np.float64)
@@ -36,29 +38,33 @@ class CoverTree:
             start, end, parent = pending.pop()
             node, members = len(self.center), order[start:end]
             distance = np.sqrt(((values[members] - values[members[0]]) ** 2).sum(axis=1))
-            self.center.append(members[0])
+            self.center.append(start)
             self.radius.append(distance.max())
             self.start.append(start)
             self.end.append(end)
             self.children.append([])
             if parent is not None:
                 self.children[parent].append(node)
-            if end - start <= leaf_size or distance.max() == 0:
+            if end - start <= leaf_size:
                 continue
-            reach, parts = distance.max() / shrink, []
-            while len(members):
+            reach, parts, sparse, misses = distance.max() / shrink, [], [], 0
+            while len(members) and misses < patience and reach > 0:
                 distance = np.sqrt(((values[members] - values[members[0]]) ** 2).sum(axis=1))
-                parts.append(members[distance <= reach])
+                near = members[distance <= reach]
                 members = members[distance > reach]
+                alone = len(near) < leaf_size / 4
+                (sparse if alone else parts).append(near)
+                misses = misses + 1 if alone else 0
+            rest = np.concatenate([*sparse, members])
+            parts += [rest[i:i + leaf_size] for i in range(0, len(rest), leaf_size)]
             order[start:end] = np.concatenate(parts)
             for part in parts:
                 pending.append((start, start + len(part), node))
                 start += len(part)
         self.ids, self.points = ids[order], points[order]
-        self.center = values[self.center]
-        self.norm = np.sqrt((self.center ** 2).sum(axis=1))
         self.radius, self.start, self.end = map(np.array, (self.radius, self.start, self.end))
         self.children = [np.array(x, dtype=np.int64) for x in self.children]
+        self.inner = np.array([len(x) > 0 for x in self.children])
 
 
 def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,26 +74,31 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
     """
     scores = np.full((len(queries.ids), k), NO_SCORE)
     ids = np.full((len(queries.ids), k), -1)
-    largest = max(np.abs(queries.points).max(), np.abs(data.points).max())
-    kind = np.float64 if float(largest) ** 2 * queries.points.shape[1] < 2 ** 52 else np.int64
+    # The narrowest kind of number in which every product and sum is exact.
+    largest = max(abs(float(x)) for tree in (queries, data) for x in (tree.points.min(), tree.points.max()))
+    highest = largest ** 2 * queries.points.shape[1]
+    kind = np.float32 if highest < 2 ** 24 else np.float64 if highest < 2 ** 52 else np.int64
     query_points, data_points = queries.points.astype(kind), data.points.astype(kind)
+    query_centers, data_centers = (x.points[x.center].astype(np.float64) for x in (queries, data))
+    query_norms, data_norms = (np.sqrt((x ** 2).sum(axis=1)) for x in (query_centers, data_centers))
 
     def bounds(q: int, nodes: np.ndarray) -> np.ndarray:
-        reach = queries.radius[q] * (data.norm[nodes] + data.radius[nodes]) + data.radius[nodes] * queries.norm[q]
-        top = data.center[nodes] @ queries.center[q] + reach
+        reach = queries.radius[q] * (data_norms[nodes] + data.radius[nodes]) + data.radius[nodes] * query_norms[q]
+        top = data_centers[nodes] @ query_centers[q] + reach
         return top + 1e-9 * (np.abs(top) + reach) + 1e-6
 
     def compare(q: int, nodes: np.ndarray) -> None:
         """Score all points below ``nodes`` for the queries below ``q``."""
         rows, sizes = slice(queries.start[q], queries.end[q]), data.end[nodes] - data.start[nodes]
         columns = np.arange(sizes.sum()) + np.repeat(data.start[nodes] - np.cumsum(sizes) + sizes, sizes)
-        block = (query_points[rows] @ data_points[columns].T).astype(np.int64)
-        own = queries.ids[rows, None] == data.ids[None, columns]
-        block[own] = NO_SCORE
-        for i in np.flatnonzero((block >= scores[rows, -1:]).any(axis=1)):
-            good = np.flatnonzero((block[i] >= scores[queries.start[q] + i, -1]) & ~own[i])
+        block = query_points[rows] @ data_points[columns].T
+        for i in np.flatnonzero(block.max(axis=1) >= scores[rows, -1]):
             at = queries.start[q] + i
-            all_scores = np.concatenate([scores[at], block[i, good]])
+            good = np.flatnonzero(block[i] >= scores[at, -1])
+            good = good[data.ids[columns[good]] != queries.ids[at]]
+            if len(good) > 4 * k:
+                good = good[block[i, good] >= np.partition(block[i, good], -k)[-k]]
+            all_scores = np.concatenate([scores[at], block[i, good].astype(np.int64)])
             all_ids = np.concatenate([ids[at], data.ids[columns[good]]])
             best = np.lexsort((all_ids, ~all_scores))[:k]
             scores[at], ids[at] = all_scores[best], all_ids[best]
@@ -100,7 +111,7 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
         nodes = nodes[top >= worst][np.argsort(top[top >= worst])]
         if not len(nodes):
             continue
-        inner = np.array([len(data.children[d]) > 0 for d in nodes])
+        inner = data.inner[nodes]
         if len(queries.children[q]):
             wide = inner & (data.radius[nodes] >= queries.radius[q])
             narrower = np.concatenate([nodes[~wide], *(data.children[d] for d in nodes[wide])])
@@ -111,7 +122,7 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
             end, size = len(leaves), 16
             while end and top[end - 1] >= scores[queries.start[q]:queries.end[q], -1].min():
                 compare(q, leaves[max(0, end - size):end])
-                end, size = max(0, end - size), size * 4
+                end, size = max(0, end - size), min(64, size * 4)
             if inner.any():
                 pending.append((q, np.concatenate([data.children[d] for d in nodes[inner]])))
     return scores, ids
@@ -124,6 +135,8 @@ def _trees(vectors: DataFrame, blocks: int, leaf_size: int) -> DataFrame:
         points = np.zeros((len(rows), width), dtype=np.int64)
         for i, vector in enumerate(rows["vector"]):
             points[i, :len(vector)] = vector
+        # Trees travel to many tasks, so they hold the narrowest integers that fit.
+        points = points.astype(np.result_type(np.min_scalar_type(min(points.min(), -1)), np.min_scalar_type(-1 - max(points.max(), 0))))
         tree = CoverTree(rows["vec_id"].to_numpy(), points, leaf_size)
         return pd.DataFrame({"block": [int(rows["block"].iloc[0])], "tree": [pickle.dumps(tree.__dict__)]})
 
@@ -131,6 +144,16 @@ def _trees(vectors: DataFrame, blocks: int, leaf_size: int) -> DataFrame:
             .groupBy("block").applyInPandas(build, "block int, tree binary"))
 
 
+def block_count(rows: int, rows_per_block: int) -> int:
+    """How many blocks to cut a table into. Every tree is sent to every tree of the other side.
+
+    Beyond eight blocks their number grows with the square root of the table, and blocks grow with it, up to sixteen times
+    ``rows_per_block``.
+    """
+    full = rows // rows_per_block
+    return 1 + max(full // 16, min(full, isqrt(8 * full)))
+
+
 def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_block: int = 8192,
                    leaf_size: int = 256) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, found exactly.
@@ -144,32 +167,36 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_
     def packed(rows: DataFrame) -> tuple[DataFrame, int]:
         usable = (rows.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
                   .selectExpr("cast(vec_id as long) vec_id", "vector"))
-        blocks = 1 + usable.count() // rows_per_block
+        blocks = block_count(usable.count(), rows_per_block)
         return materialize(_trees(usable, blocks, leaf_size), "cover_trees"), blocks
 
     data, blocks = packed(vectors)
     asked, query_blocks = packed(queries)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def tree(blob: bytes) -> CoverTree:
-            out = CoverTree.__new__(CoverTree)
-            out.__dict__ = pickle.loads(blob)
-            return out
-
-        for pairs in batches:
-            for asked_blob, blob in zip(pairs["asked"], pairs["tree"], strict=True):
-                query_tree, data_tree = tree(asked_blob), tree(blob)
-                width = max(query_tree.points.shape[1], data_tree.points.shape[1])
-                for x in (query_tree, data_tree):
-                    x.points = np.pad(x.points, ((0, 0), (0, width - x.points.shape[1])))
-                    x.center = np.pad(x.center, ((0, 0), (0, width - x.center.shape[1])))
-                scores, ids = search(query_tree, data_tree, k)
-                found = scores > NO_SCORE
-                yield pd.DataFrame({"query_id": np.repeat(query_tree.ids, k)[found.ravel()],
-                                    "vec_id": ids[found], "score": scores[found]})
-
-    pairs = (asked.select(F.col("tree").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-             .join(data, "block").select("asked", "tree").repartition(blocks * query_blocks))
+        trees = {}
+        for batch in batches:
+            for is_query, blob in zip(batch["is_query"], batch["tree"], strict=True):
+                trees[is_query] = CoverTree.__new__(CoverTree)
+                trees[is_query].__dict__ = pickle.loads(blob)
+        if len(trees) == 2:
+            width = max(x.points.shape[1] for x in trees.values())
+            for x in trees.values():
+                x.points = np.pad(x.points, ((0, 0), (0, width - x.points.shape[1])))
+            scores, ids = search(trees[True], trees[False], k)
+            found = scores > NO_SCORE
+            yield pd.DataFrame({"query_id": np.repeat(trees[True].ids, k)[found.ravel()],
+                                "vec_id": ids[found], "score": scores[found]})
+
+    def dealt(trees: DataFrame, is_query: bool, others: int, pair: str) -> DataFrame:
+        """Each tree once for every tree of the other side, with the number of their pair."""
+        return (trees.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+                .select(F.expr(pair).cast("int").alias("pair"), F.lit(is_query).alias("is_query"), "tree"))
+
+    # One partition for each pair of trees, to which both are sent.
+    pairs = (dealt(asked, True, blocks, f"block * {blocks} + other")
+             .unionByName(dealt(data, False, query_blocks, f"other * {blocks} + block"))
+             .repartitionById(blocks * query_blocks, F.col("pair")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInPandas(meet, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

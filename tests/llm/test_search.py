@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from spinlog.llm.covertree import top_neighbours
+from spinlog.llm.covertree import CoverTree, block_count, top_neighbours
 
 
 @pytest.mark.parametrize("spread", [1, 40])
@@ -34,3 +34,14 @@ def test_empty_vectors_take_no_part(spark):
     vectors = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, vector array<long>, block string, score int")
     assert sorted(map(tuple, top_neighbours(vectors, vectors).collect())) == [(30, 1, 31, 6), (31, 1, 30, 6)]
     assert top_neighbours(vectors.where("vec_id < 20"), vectors.where("vec_id < 20")).count() == 0
+
+
+def test_vectors_far_apart_share_leaves():
+    points = np.random.default_rng(1).integers(-90, 90, (3000, 64))
+    tree = CoverTree(np.arange(3000), points, leaf_size=100)
+    sizes = (tree.end - tree.start)[~tree.inner]
+    assert sizes.sum() == 3000 and sizes.max() <= 100 and len(sizes) < 60
+
+
+def test_trees_are_sent_less_often_than_the_table_grows():
+    assert [block_count(n * 100, 100) for n in (0, 1, 8, 32, 128)] == [1, 2, 9, 17, 33]
