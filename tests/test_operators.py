@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spinlog.operators import identity, merge, ranking, sketches
 from spinlog.operators.propensity import FEATURES, propensity_model
+from spinlog.session import fresh_dir
 from spinlog.sources import library_files as L
 from spinlog.sources import snapshots as S
 from spinlog.sources.catalog import Catalog
@@ -204,3 +205,16 @@ def test_custom_sql_sees_only_its_library(spark, sf0001):
     result = scoped_sql(spark, catalog, library, sql)
     assert result.count() == catalog.track.where(F.col("library_id") == library).count()
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("_scope_")]
+
+
+def test_staging_moves_no_tags_of_older_snapshots(spark):
+    setting, path = "spark.sql.autoBroadcastJoinThreshold", fresh_dir(spark, "landed")
+    first, _ = golden_snapshots(spark)
+    first.crossJoin(spark.range(20000)).withColumn("track_key", F.col("track_key") * 20000 + F.col("id")).write.parquet(path)
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "20k")
+    try:
+        plan = S.staging(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
